@@ -10,6 +10,8 @@ one-row extraction cursor, which the API ingest needs as a filter literal.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,11 @@ from civiclake.operators import silver as S
 from civiclake.settings import DEFAULT_CLOCK, RunClock
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
-from civiclake.sources.tables import read_source
-from civiclake.sources.workspace import new_run_folder
+from civiclake.sources.tables import SOURCE_TABLES, read_source, source_path, spread
+from civiclake.sources.workspace import checkpoint_root, path_exists, snapshot_fingerprint
+
+#: Bumped whenever the stored layout of a staged layer changes.
+LAYOUT_VERSION = 1
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -45,20 +50,35 @@ class Lakehouse:
         stage: bool = True,
     ):
         """``stage``: write raw bronze, deduplicated bronze, silver and the fact as Parquet
-        under a fresh folder of the checkpoint root the first time they are needed,
-        and read them back, so every later branch starts from stored columns.
+        under the checkpoint root the first time they are needed, and read them
+        back, so every later branch starts from stored columns.  The folder is
+        keyed by a fingerprint of the source tables (path, bytes, modification
+        time) and the run clock, so every query over the same snapshot reads
+        the same stored layers, as reports read the lakehouse's tables.
         """
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.clock = clock
-        self._stage_dir = new_run_folder(spark, "lakehouse") if stage else None
+        self._stage_dir = self._snapshot_folder() if stage else None
+
+    def _snapshot_folder(self) -> str:
+        paths = [source_path(self.data_dir, name) for name in SOURCE_TABLES]
+        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION))
+        digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:24]
+        return f"{checkpoint_root(self.spark)}/lakehouse-{digest}"
 
-    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+    def _staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored layer ``name`` if this snapshot has it; otherwise build, store and read it.
+
+        ``build`` runs only when the layer is missing, so nothing upstream of a
+        stored layer is planned or computed again.
+        """
         if self._stage_dir is None:
-            return df
+            return build()
         path = f"{self._stage_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # -- sources ---------------------------------------------------------
@@ -67,7 +87,7 @@ class Lakehouse:
 
     @cached_property
     def request_records(self) -> DataFrame:
-        return self.source("request_records")
+        return spread(self.source("request_records"))
 
     @cached_property
     def api_pages(self) -> DataFrame:
@@ -93,7 +113,7 @@ class Lakehouse:
     @cached_property
     def api_records(self) -> DataFrame:
         """Records of the walked pages of accepted API runs (no cursor filter)."""
-        return API.api_records(self.api_pages)
+        return spread(API.api_records(self.api_pages))
 
     @cached_property
     def landed_bronze(self) -> DataFrame:
@@ -116,11 +136,11 @@ class Lakehouse:
     @cached_property
     def raw_bronze(self) -> DataFrame:
         """Both ingests together, with ``record_kind`` in flight."""
-        return self._staged("raw_bronze", self.landed_bronze.unionByName(self.api_bronze))
+        return self._staged("raw_bronze", lambda: self.landed_bronze.unionByName(self.api_bronze))
 
     @cached_property
     def dedup_bronze(self) -> DataFrame:
-        return self._staged("dedup_bronze", B.dedup_bronze(self.raw_bronze))
+        return self._staged("dedup_bronze", lambda: B.dedup_bronze(self.raw_bronze))
 
     # -- silver ----------------------------------------------------------
     @cached_property
@@ -137,7 +157,7 @@ class Lakehouse:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._staged("silver", S.to_silver(self.flagged, self.clock.load_ts))
+        return self._staged("silver", lambda: S.to_silver(self.flagged, self.clock.load_ts))
 
     @cached_property
     def agency_reference(self) -> DataFrame:
@@ -180,7 +200,7 @@ class Lakehouse:
     def fact(self) -> DataFrame:
         return self._staged(
             "fact",
-            FT.fact_service_requests(
+            lambda: FT.fact_service_requests(
                 self.silver, self.dim_agency, self.dim_complaint_type, self.dim_location, self.dim_status
             ),
         )
