@@ -37,7 +37,7 @@ def read_landed_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
     Each file is read whole (a file is one bounded run) and split into lines.
     """
-    files = spark.read.schema("value string, ingest_date date, batch_id string").option("wholetext", "true").text(root)
+    files = spark.read.schema("value string, ingest_date date, batch_id string").text(root, wholetext=True)
     lines = files.select(
         "ingest_date",
         "batch_id",
