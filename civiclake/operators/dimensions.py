@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake import schemas
 from civiclake.functions.times import date_key
+from civiclake.sources.workspace import checkpoint_root
 
 
 def assign_surrogate_keys(
@@ -23,11 +24,20 @@ def assign_surrogate_keys(
     offset table has one row per partition and is broadcast; with groups it
     has about one row per group and partition and is joined normally.
     ``total`` names an optional column with the group's row count.
+
+    The partition of each row is fixed once by a reliable checkpoint: range
+    bounds are sampled, and two separately planned exchanges could sample
+    differently, so both branches must read the same stored assignment.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k) for k in partition_by]
-    ranged = df.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(parts, *keys, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *partition_by).orderBy(*order))
     )

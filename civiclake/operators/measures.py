@@ -203,7 +203,8 @@ def backlog_history(fact: DataFrame, start: _dt.date, end: _dt.date) -> DataFram
     open_from = F.greatest(F.col("created_date"), F.lit(start))
     # Open through the day before closure; closed rows without a close date are never open.
     last_open = F.when(~F.col("is_closed"), F.lit(end)).otherwise(F.date_sub(F.col("closed_date"), 1))
-    open_to = F.least(last_open, F.lit(end))
+    # least() skips nulls, so keep "never open" explicit.
+    open_to = F.when(last_open.isNotNull(), F.least(last_open, F.lit(end)))
     spans = (
         fact.filter(F.col("created_date").isNotNull())
         .select(label("agency_code").alias("agency_code"), open_from.alias("_from"), open_to.alias("_to"))

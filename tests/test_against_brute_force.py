@@ -76,3 +76,70 @@ def test_marts_match_brute_force(spark, folder, request):
         if r["created_date"] is not None:
             want[r["created_date"]] = want.get(r["created_date"], 0) + 1
     assert volume == want
+
+
+def test_backlog_history_equals_daily_snapshots(spark, odd_dir):
+    from civiclake.plans import queries
+
+    silver_rows = brute.silver(odd_dir)
+    got = {(r["snapshot_date"], r["agency_code"]): r["open_request_count"] for r in queries.backlog_history(spark, odd_dir).collect()}
+    want = {}
+    day = dt.date(2024, 1, 1)
+    while day <= dt.date(2024, 6, 30):
+        for (_, agency), n in brute.backlog(silver_rows, day).items():
+            want[(day, agency)] = want.get((day, agency), 0) + n
+        day += dt.timedelta(days=1)
+    assert got == want
+
+
+def _nearest_rank(values, p_num, p_den):
+    values = sorted(values)
+    n = len(values)
+    return values[(n * p_num + p_den - 1) // p_den - 1]
+
+
+def test_percentiles(spark, odd_dir):
+    from civiclake.plans import queries
+
+    groups = {}
+    for r in brute.silver(odd_dir):
+        if r["is_closed"] and r["resolution_time_hours"] is not None:
+            groups.setdefault(r["agency_code"] or "<unknown>", []).append(r["resolution_time_hours"])
+    got = {r["agency_code"]: (r["timed_requests"], r["p50_hours"], r["p90_hours"]) for r in queries.resolution_time_percentiles(spark, odd_dir).collect()}
+    want = {k: (len(v), _nearest_rank(v, 1, 2), _nearest_rank(v, 9, 10)) for k, v in groups.items()}
+    assert got == want
+
+    pairs = {}
+    for r in brute.silver(odd_dir):
+        if r["is_closed"] and r["resolution_time_hours"] is not None:
+            pairs.setdefault((r["agency_code"] or "<unknown>", r["complaint_type"] or "<unknown>"), []).append(r["resolution_time_hours"])
+    for r in queries.approx_resolution_percentiles(spark, odd_dir).collect():
+        values = sorted(pairs[(r["agency_code"], r["complaint_type"])])
+        n = len(values)
+        assert r["timed_requests"] == n
+        for p, got_value in ((0.5, r["p50_hours"]), (0.9, r["p90_hours"])):
+            target = -(-n * int(p * 10) // 10)
+            lo, hi = target - 0.01 * n, target + 0.01 * n
+            ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
+            assert ranks and ranks[0] <= hi and ranks[-1] >= lo
+
+
+def test_status_history_numbers_versions_in_time_order(spark, odd_dir):
+    from civiclake.plans import queries
+
+    vs = [v for v in brute.versions(brute.dedup(brute.bronze(odd_dir))) if v["request_id"] is not None]
+    per = {}
+    for v in vs:
+        per.setdefault(v["request_id"], []).append(v)
+
+    def key(v):
+        def nf(t):
+            return (t is not None, t or dt.datetime.min.replace(tzinfo=dt.timezone.utc))
+        return (nf(v["updated_at"]), nf(v["closed_at"]), nf(v["created_at"]), v["hash"])
+
+    want = set()
+    for rid, items in per.items():
+        for i, v in enumerate(sorted(items, key=key)):
+            want.add((rid, i + 1, v["hash"], v["f"]["status"], i + 1 == len(items)))
+    got = {(r["request_id"], r["version_number"], r["record_hash"], r["status_name"], r["is_latest"]) for r in queries.status_history(spark, odd_dir).collect()}
+    assert got == want
