@@ -158,3 +158,46 @@ def stale_api_versions(api_versions: DataFrame, silver: DataFrame) -> DataFrame:
         F.count_if(superseded).alias("superseded"),
         F.count_if(superseded & F.col("is_closed") & (F.col("_api_closed") == 0)).alias("closed_since_pull"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what two of the audits return.
+
+BATCH_RUN_SUMMARY_SQL = """
+WITH per_batch AS (
+  SELECT run_date, source_system, batch_id, count(*) AS n,
+         count(*) FILTER (WHERE status = 'Succeeded') AS ok,
+         count(*) FILTER (WHERE status = 'Failed') AS failed,
+         count(*) FILTER (WHERE status = 'InProgress') AS running,
+         sum(CASE WHEN status = 'Succeeded' THEN rows_reported END) AS reported
+  FROM ingest_batches GROUP BY run_date, source_system, batch_id
+)
+SELECT run_date, source_system, sum(n)::BIGINT AS attempts, sum(ok)::BIGINT AS succeeded,
+       sum(failed)::BIGINT AS failed, sum(running)::BIGINT AS in_progress,
+       count(batch_id)::BIGINT AS batches, coalesce(sum(reported), 0)::BIGINT AS reported_rows,
+       count(*) FILTER (WHERE batch_id IS NOT NULL AND n > 1)::BIGINT AS retried_batches
+FROM per_batch GROUP BY run_date, source_system
+"""
+
+RECONCILE_BATCH_MANIFEST_SQL = """
+WITH log AS (
+  SELECT file_path, batch_id, status AS log_status, rows_reported::BIGINT AS reported_rows
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_path
+      ORDER BY (status = 'Succeeded') DESC,
+               CASE WHEN status = 'Succeeded' THEN finished_at END DESC NULLS LAST,
+               started_at DESC, batch_id DESC, status DESC, rows_reported DESC NULLS LAST) AS rn
+    FROM ingest_batches WHERE source_system = 'landed_file' AND file_path IS NOT NULL
+  ) WHERE rn = 1
+), landed AS (
+  SELECT file_path, count(DISTINCT line_number)::BIGINT AS landed_lines FROM request_records GROUP BY file_path
+)
+SELECT coalesce(log.file_path, landed.file_path) AS file_path, log.batch_id, log.log_status, log.reported_rows,
+       landed.landed_lines,
+       CASE WHEN log.file_path IS NULL THEN 'not_logged'
+            WHEN landed.file_path IS NULL THEN 'not_landed'
+            WHEN log.reported_rows IS NULL THEN 'unknown_count'
+            WHEN log.reported_rows = landed.landed_lines THEN 'match'
+            ELSE 'mismatch' END AS outcome
+FROM log FULL OUTER JOIN landed ON log.file_path = landed.file_path
+"""

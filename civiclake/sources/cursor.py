@@ -97,3 +97,20 @@ def cursor_audit(cursor_log: DataFrame, column_name: str = CURSOR_FIELD) -> Data
 
 def empty_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.CURSOR_STATE)
+
+
+# Reference SQL (DuckDB, raw tables as views): the stored cursor.  A usable
+# value follows the time grammar and names a real instant.
+CURRENT_CURSOR_SQL = r"""
+WITH usable AS (
+  SELECT column_name, value, updated_at,
+         try_cast(replace(regexp_replace(trim(updated_at), ' ', 'T'), 'Z', '+00:00') AS TIMESTAMPTZ) AS written
+  FROM cursor_log
+  WHERE column_name = 'created_date'
+    AND regexp_full_match(trim(value), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+    AND try_cast(CASE WHEN regexp_matches(trim(value), '(Z|[+-]\d{2}:\d{2})$') THEN trim(value)
+                      ELSE trim(value) || '+00:00' END AS TIMESTAMPTZ) IS NOT NULL
+)
+SELECT column_name, value, updated_at FROM usable
+ORDER BY written DESC NULLS LAST, value DESC LIMIT 1
+"""
