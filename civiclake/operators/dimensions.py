@@ -33,32 +33,34 @@ def assign_surrogate_keys(
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k) for k in partition_by]
+    # Position of each row inside its sorted range partition: the low bits of
+    # monotonically_increasing_id count rows within the partition.
     ranged = (
         df.repartitionByRange(parts, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
         .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
         .checkpoint(eager=True)
     )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *partition_by).orderBy(*order))
-    )
-    counts = ranged.groupBy("_part", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_part", *partition_by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     by_part = Window.partitionBy(*partition_by).orderBy("_part")
     offsets = counts.select(
         "_part",
         *partition_by,
+        "_first",
         F.coalesce(F.sum("_n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy(*partition_by)).alias("_total"),
     )
     if partition_by:
         renamed = offsets.withColumnsRenamed({k: f"_o_{k}" for k in ("_part", *partition_by)})
-        cond = [local["_part"] == F.col("_o__part")] + [local[k].eqNullSafe(F.col(f"_o_{k}")) for k in partition_by]
-        numbered = local.join(renamed, cond).drop(*[f"_o_{k}" for k in ("_part", *partition_by)])
+        cond = [ranged["_part"] == F.col("_o__part")] + [ranged[k].eqNullSafe(F.col(f"_o_{k}")) for k in partition_by]
+        numbered = ranged.join(renamed, cond).drop(*[f"_o_{k}" for k in ("_part", *partition_by)])
     else:
-        numbered = local.join(F.broadcast(offsets), "_part")
-    numbered = numbered.withColumn(sk, (F.col("_local") + F.col("_offset")).cast("int"))
+        numbered = ranged.join(F.broadcast(offsets), "_part")
+    numbered = numbered.withColumn(sk, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset")).cast("int"))
     if total:
         numbered = numbered.withColumn(total, F.col("_total").cast("int"))
-    return numbered.drop("_part", "_local", "_offset", "_total")
+    return numbered.drop("_part", "_pos", "_first", "_offset", "_total")
 
 
 def observed_dates(silver: DataFrame, cols: tuple[str, ...] = ("created_date", "closed_date")) -> DataFrame:

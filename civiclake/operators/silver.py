@@ -49,6 +49,11 @@ def parse_payload(bronze: DataFrame) -> DataFrame:
     )
 
 
+#: Bronze columns the cleaned table never reads; they stay out of the winner aggregation
+#: so the shuffle carries parsed fields, not whole payload texts.
+CARRIED_ONLY_BY_BRONZE = ("raw_payload", "ingest_id", "file_path", "api_pull_timestamp", "ingest_timestamp", "ingest_date")
+
+
 def latest_versions(parsed: DataFrame) -> DataFrame:
     """One row per non-null ``request_id``, plus every row without one.
 
@@ -58,7 +63,7 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
     the choice is independent of partitioning and a request with a huge number
     of versions is pre-aggregated on the map side instead of sorted in one task.
     """
-    cols = [c for c in parsed.columns]
+    cols = [c for c in parsed.columns if c not in CARRIED_ONLY_BY_BRONZE]
     keyed = parsed.filter(F.col("request_id").isNotNull())
     keyless = parsed.filter(F.col("request_id").isNull())
     winner = F.max(
@@ -71,7 +76,7 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
         )
     ).alias("w")
     latest = keyed.groupBy("request_id").agg(winner).select([F.col(f"w.v_{c}").alias(c) for c in cols])
-    return latest.unionByName(keyless)
+    return latest.unionByName(keyless.select(*cols))
 
 
 def is_closed_expr(closed_at: Column, status: Column) -> Column:

@@ -22,7 +22,7 @@ from civiclake.settings import DEFAULT_CLOCK, LANDING_PREFIX, SOURCE_LANDED, Run
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
 from civiclake.sources.layers import CURSOR_TABLE, LayerStore
-from civiclake.sources.tables import read_source
+from civiclake.sources.tables import read_source, spread
 from civiclake.sources.workspace import new_run_folder
 
 RAW = "bronze.service_requests_raw"
@@ -52,7 +52,7 @@ def append_landed(store: LayerStore, lines: DataFrame, ingest_ts: _dt.datetime)
     """Append landed lines to raw bronze with one ingest time; write nothing for zero lines."""
     if lines.isEmpty():
         return 0
-    return store.append(B.bronze_columns(B.ingest_landed_records(lines, ingest_ts)), RAW)
+    return store.append(B.bronze_columns(B.ingest_landed_records(spread(lines), ingest_ts)), RAW)
 
 
 def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime) -> dict:
@@ -65,22 +65,22 @@ def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime)
     current = CUR.read_cursor_value(store.read(CURSOR_TABLE)) if store.exists(CURSOR_TABLE) else None
     outcomes = API.run_outcomes(api_pages)
     failed = [r["run_id"] for r in outcomes.filter(F.col("stop_reason") == API.STOP_NOT_A_LIST).select("run_id").collect()]
-    fp = B.fingerprint(API.api_records(api_pages), "record").withColumn(
+    fp = B.fingerprint(spread(API.api_records(api_pages)), "record").withColumn(
         "created_text", B.trim_unicode(B.payload_field("created_date"))
     )
     if current is not None:
         fp = fp.filter(F.col("created_text") >= F.lit(current))
     rows = B.ingest_api_records_from(fp, ingest_ts)
-    written = store.append(B.bronze_columns(rows), RAW) if not rows.isEmpty() else 0
+    written = store.append(B.bronze_columns(rows), RAW)
     advanced = None
     if written:
         kept_values = store.read(RAW).filter(F.col("source_system") == F.lit("open_data_api")).select(
             F.get_json_object("raw_payload", "$.created_date").alias("value")
         )
-        nxt = CUR.next_cursor(kept_values, current, ingest_ts)
-        if not nxt.isEmpty():
-            store.append(nxt, CURSOR_TABLE)
-            advanced = nxt.first()["value"]
+        state = CUR.next_cursor(kept_values, current, ingest_ts).collect()
+        if state:
+            store.append(store.spark.createDataFrame(state, schemas.CURSOR_STATE), CURSOR_TABLE)
+            advanced = state[0]["value"]
     return {"rows": written, "failed_runs": failed, "cursor_before": current, "cursor_after": advanced or current}
 
 
@@ -155,7 +155,7 @@ def resume_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     append_landed(store, read_source(spark, data_dir, "request_records"), DEFAULT_CLOCK.ingest_ts)
     # First attempt: the append lands, then the job stops before the cursor is stored.
     current = CUR.read_cursor_value(store.read(CURSOR_TABLE))
-    fp = B.fingerprint(API.api_records(pages), "record").withColumn(
+    fp = B.fingerprint(spread(API.api_records(pages)), "record").withColumn(
         "created_text", B.trim_unicode(B.payload_field("created_date"))
     )
     if current is not None:

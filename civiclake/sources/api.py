@@ -42,7 +42,9 @@ def walk_pages(api_pages: DataFrame, max_pages: int = MAX_API_PAGES) -> DataFram
 
     Page k is walked when pages 0..k-1 were walked and full, page k has a 200
     response, and k is below the page cap.  Columns: run_id, page_index,
-    page_offset, page_limit, fetched_at, elements, element_count, is_list.
+    page_offset, page_limit, fetched_at, elements, element_count, is_list,
+    run_rejected (some walked page of the run is not a list) and
+    records_before (elements on the run's earlier walked pages).
     """
     pages = latest_ok_pages(api_pages).filter(F.col("page_index").isNotNull() & (F.col("page_index") < max_pages))
     order = Window.partitionBy("run_id").orderBy("page_index")
@@ -55,6 +57,7 @@ def walk_pages(api_pages: DataFrame, max_pages: int = MAX_API_PAGES) -> DataFram
         .withColumn("_gap_before", F.coalesce(F.sum((~F.col("_contiguous")).cast("int")).over(before), F.lit(0)))
         .filter(F.col("_contiguous") & (F.col("_stopped_before") == 0) & (F.col("_gap_before") == 0))
     )
+    run = Window.partitionBy("run_id")
     return walked.select(
         "run_id",
         "page_index",
@@ -64,6 +67,10 @@ def walk_pages(api_pages: DataFrame, max_pages: int = MAX_API_PAGES) -> DataFram
         "elements",
         "element_count",
         F.col("elements").isNotNull().alias("is_list"),
+        (F.max(F.col("elements").isNull().cast("int")).over(run) > 0).alias("run_rejected"),
+        F.coalesce(F.sum("element_count").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "records_before"
+        ),
     )
 
 
@@ -108,19 +115,15 @@ def api_records(api_pages: DataFrame, max_pages: int = MAX_API_PAGES) -> DataFra
     (1-based in the run, page then array order), record (exact element text),
     pulled_at (the page's fetch time).  A record fetched twice gives two rows.
     """
-    walked = walk_pages(api_pages, max_pages)
-    rejected = walked.filter(~F.col("is_list")).select("run_id").distinct()
-    good = walked.join(rejected, "run_id", "left_anti")
-    before = Window.partitionBy("run_id").orderBy("page_index").rowsBetween(Window.unboundedPreceding, -1)
-    good = good.withColumn("_start", F.coalesce(F.sum("element_count").over(before), F.lit(0)))
+    good = walk_pages(api_pages, max_pages).filter(~F.col("run_rejected"))
     exploded = good.select(
-        "run_id", "page_index", "_start", F.col("fetched_at").alias("pulled_at"), F.posexplode("elements")
+        "run_id", "page_index", "records_before", F.col("fetched_at").alias("pulled_at"), F.posexplode("elements")
     )
     return exploded.select(
         "run_id",
         "page_index",
         F.col("pos").alias("position"),
-        (F.col("_start") + F.col("pos") + 1).cast("int").alias("line_number"),
+        (F.col("records_before") + F.col("pos") + 1).cast("int").alias("line_number"),
         F.col("col").alias("record"),
         "pulled_at",
     )
