@@ -454,3 +454,60 @@ def quality_thresholds(
     out = base.unionByName(dup_row)
     return out.withColumn("passed", F.col("value") <= F.col("threshold"))
 
+
+
+# -- generic checks ------------------------------------------------------------------
+
+
+def _missing(c: str, blank: str) -> Column:
+    col = F.col(c)
+    if blank == "null":
+        return col.isNull()
+    if blank == "empty":
+        return col.isNull() | (col.cast("string") == F.lit(""))
+    if blank == "trim":
+        return col.isNull() | (trim_unicode(col.cast("string")) == F.lit(""))
+    raise ValueError(f"blank must be 'null', 'empty' or 'trim', not {blank!r}")
+
+
+def null_counts(df: DataFrame, fields: list[str], blank: str = "empty") -> DataFrame:
+    """(field, missing_rows) per field in one pass; a field the frame lacks is missing in every row."""
+    present = set(df.columns)
+    aggs = [
+        (F.count_if(_missing(f, blank)) if f in present else F.count(F.lit(1))).alias(f"m{i}") for i, f in enumerate(fields)
+    ]
+    one = df.agg(*aggs)
+    stacked = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"m{i}").cast("long").alias("missing_rows")) for i, f in enumerate(fields)])
+    return one.select(F.inline(stacked))
+
+
+def unexpected_values(df: DataFrame, col: str, allowed: tuple[str, ...]) -> DataFrame:
+    """Distinct non-blank values of ``col`` outside ``allowed``, sorted."""
+    values = df.select(trim_unicode(F.col(col)).alias(col)).filter(F.col(col).isNotNull() & (F.col(col) != F.lit("")))
+    return values.filter(~F.col(col).isin(*allowed)).distinct().orderBy(col)
+
+
+def negative_value_count(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is negative; nulls pass."""
+    return df.agg(F.count_if(F.col(col) < 0).alias("negative_rows"))
+
+
+def reconcile_pair(spark, expected: int, actual: int, tolerance: int = 0, name: str = "row_count") -> DataFrame:
+    """One comparison of two counts with a signed delta and a tolerance in rows."""
+    row = (name, expected, actual, actual - expected, tolerance, abs(actual - expected) <= tolerance)
+    return spark.createDataFrame(
+        [row],
+        "comparison_name string, expected_count bigint, actual_count bigint, delta bigint, tolerance bigint, within_tolerance boolean",
+    )
+
+
+def dimension_key_uniqueness(dims: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Per dimension, how many business keys (first key column not null) occur more than once."""
+    parts = []
+    for name, (dim, keys) in dims.items():
+        repeated = dim.filter(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(repeated.agg(F.count_if(F.col("_n") > 1).alias("repeated_keys")).select(F.lit(name).alias("dimension"), "repeated_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -84,6 +84,27 @@ def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime)
     return {"rows": written, "failed_runs": failed, "cursor_before": current, "cursor_after": advanced or current}
 
 
+def ingest_incremental(
+    store: LayerStore,
+    mode: str,
+    source: DataFrame,
+    ingest_ts: _dt.datetime,
+) -> dict:
+    """One incremental load into raw bronze.
+
+    ``mode='landed'``: ``source`` holds landed lines (file_path, record); they
+    are appended and the cursor is left alone.  ``mode='api'``: ``source``
+    holds fetched pages in the stored-page shape; the cursor is read first and
+    advanced only after the append.  Empty input changes nothing; any other
+    mode is an error.
+    """
+    if mode == "landed":
+        return {"rows": append_landed(store, source, ingest_ts)}
+    if mode == "api":
+        return ingest_api(store, source, ingest_ts)
+    raise ValueError(f"unknown ingest mode {mode!r}; use 'landed' or 'api'")
+
+
 def ingest_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed-mode ingest into a fresh raw bronze table; returns the appended rows."""
     use_utc(spark)

@@ -47,3 +47,21 @@ def read_landed_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         F.lit(f"{prefix}/ingest_date="), F.date_format("ingest_date", "yyyy-MM-dd"), F.lit("/batch_"), F.col("batch_id"), F.lit(".json")
     )
     return lines.select(path.alias("file_path"), (F.col("pos") + 1).cast("int").alias("line_number"), "record")
+
+
+def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed extract files as one row per record: (file_path, line_number, record).
+
+    A file holding one JSON array gives one row per element (its exact text);
+    any other file is read as JSON lines, one row per non-empty line.  Files
+    are read whole, so each stays in one task; a blank path is an error.
+    """
+    from civiclake.functions.jsontext import split_json_array
+
+    if not path or not path.strip():
+        raise ValueError("a landing path is required")
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    elements = split_json_array(F.col("value"))
+    lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != F.lit(""))
+    records = files.select("file_path", F.posexplode(F.coalesce(elements, lines)).alias("pos", "record"))
+    return records.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from civiclake.plans import jobs, queries
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
@@ -177,4 +175,3 @@ def test_daily_window(spark, tmp_path):
     rows = jobs.extract_daily_window(spark, data).collect()
     assert sorted(r["source_record_id"] for r in rows) == ["1", "2"]
     assert {r["ingest_date"] for r in rows} == {dt.date(2024, 5, 16)}
-    assert F is not None

@@ -108,8 +108,6 @@ def test_reference_tables_and_dimensions(spark, folder):
 def test_unmatched_dimension_keys_are_zero(spark):
     from civiclake.operators import facts
 
-    silver = Lakehouse.__new__(Lakehouse)
-    del silver
     cols = "agency_code string, complaint_type string, descriptor string, incident_zip string, borough string, city string, location_type string, status_name string"
     df = spark.createDataFrame([("DEP", "Noise", None, None, None, None, None, "Open")], cols)
     empty = spark.createDataFrame([], "agency_code string, agency_sk int")
