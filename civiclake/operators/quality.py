@@ -274,11 +274,22 @@ def distinct_id_delta(raw_bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def missing_in_silver(raw_bronze: DataFrame, silver: DataFrame, limit: int = 50) -> DataFrame:
-    """A stable sample of raw bronze rows whose id never reached silver (anti join, then top rows)."""
-    rows = raw_bronze.filter(F.col("source_record_id").isNotNull()).select("source_record_id", "ingest_date")
+    """A stable sample of raw bronze rows whose id never reached silver, repeats kept.
+
+    Rows are first counted per (id, ingest date) on the map side, so a hot id
+    (such as the missing-id sentinel) is one row before the anti join; only
+    the first ``limit`` keys in order are expanded back to their rows.
+    """
+    per_key = (
+        raw_bronze.filter(F.col("source_record_id").isNotNull())
+        .groupBy("source_record_id", "ingest_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     ids = silver.select(F.col("request_id").alias("source_record_id")).filter(F.col("source_record_id").isNotNull())
-    absent = rows.join(ids, "source_record_id", "left_anti")
-    return absent.orderBy("source_record_id", "ingest_date").limit(limit)
+    absent = per_key.join(ids, "source_record_id", "left_anti")
+    first = absent.orderBy("source_record_id", "ingest_date").limit(limit)
+    expanded = first.select("source_record_id", "ingest_date", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"))
+    return expanded.orderBy("source_record_id", "ingest_date").limit(limit).drop("_i")
 
 
 def partition_reconciliation(versions: DataFrame, silver: DataFrame, fact: DataFrame) -> DataFrame:

@@ -149,3 +149,15 @@ def test_marts_on_pinned_cases(spark, folder):
     for r in breakdown:
         totals[r["level"]] = totals.get(r["level"], 0) + r["open_requests"]
     assert totals == {"total": 2, "status": 2, "agency": 2}
+
+
+def test_missing_in_silver_keeps_repeats_in_order(spark):
+    from civiclake.operators import quality as Q
+
+    raw = spark.createDataFrame(
+        [("b", dt.date(2024, 1, 2))] * 3 + [("a", dt.date(2024, 1, 1)), ("c", dt.date(2024, 1, 1)), (None, dt.date(2024, 1, 1))],
+        "source_record_id string, ingest_date date",
+    )
+    silver = spark.createDataFrame([("c",), (None,)], "request_id string")
+    got = [(r["source_record_id"], r["ingest_date"]) for r in Q.missing_in_silver(raw, silver, 3).collect()]
+    assert got == [("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 2)), ("b", dt.date(2024, 1, 2))]
