@@ -49,7 +49,8 @@ class Lakehouse:
         clock: RunClock = DEFAULT_CLOCK,
         stage: bool = True,
     ):
-        """``stage``: write raw bronze, deduplicated bronze, silver and the fact as Parquet
+        """``stage``: write raw bronze, deduplicated bronze, silver, the reference
+        tables, the dimensions and the fact as Parquet
         under the checkpoint root the first time they are needed, and read them
         back, so every later branch starts from stored columns.  The folder is
         keyed by a fingerprint of the source tables (path, bytes, modification
@@ -161,40 +162,40 @@ class Lakehouse:
 
     @cached_property
     def agency_reference(self) -> DataFrame:
-        return R.agency_reference(self.silver, self.clock.load_ts)
+        return self._staged("agency_reference", lambda: R.agency_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def complaint_type_reference(self) -> DataFrame:
-        return R.complaint_type_reference(self.silver, self.clock.load_ts)
+        return self._staged("complaint_type_reference", lambda: R.complaint_type_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def location_reference(self) -> DataFrame:
-        return R.location_reference(self.silver, self.clock.load_ts)
+        return self._staged("location_reference", lambda: R.location_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def status_reference(self) -> DataFrame:
-        return R.status_reference(self.silver, self.clock.load_ts)
+        return self._staged("status_reference", lambda: R.status_reference(self.silver, self.clock.load_ts))
 
     # -- gold ------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return D.dim_date(self.silver)
+        return self._staged("dim_date", lambda: D.dim_date(self.silver))
 
     @cached_property
     def dim_agency(self) -> DataFrame:
-        return D.dim_agency(self.agency_reference, self.clock.load_ts)
+        return self._staged("dim_agency", lambda: D.dim_agency(self.agency_reference, self.clock.load_ts))
 
     @cached_property
     def dim_complaint_type(self) -> DataFrame:
-        return D.dim_complaint_type(self.complaint_type_reference, self.clock.load_ts)
+        return self._staged("dim_complaint_type", lambda: D.dim_complaint_type(self.complaint_type_reference, self.clock.load_ts))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return D.dim_location(self.location_reference, self.clock.load_ts)
+        return self._staged("dim_location", lambda: D.dim_location(self.location_reference, self.clock.load_ts))
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        return D.dim_status(self.status_reference, self.clock.load_ts)
+        return self._staged("dim_status", lambda: D.dim_status(self.status_reference, self.clock.load_ts))
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -111,9 +111,11 @@ def test_landed_ingest_keeps_repeats_and_one_hash_per_payload(spark, tmp_path):
     data = write_tables(str(tmp_path / "data"), request_records=lines)
     rows = jobs.ingest_landed_records(spark, data).collect()
     assert len(rows) == 6
-    assert len({r["record_hash"] for r in rows[:3]}) == 1
+    sevens = [r for r in rows if r["source_record_id"] == "7"]
+    assert len(sevens) == 3 and len({r["record_hash"] for r in sevens}) == 1
+    assert {r["raw_payload"] for r in sevens} == {'{"agency":"DEP","unique_key":"7"}'}
     assert len({r["ingest_id"] for r in rows}) == 6
-    assert [r["source_record_id"] for r in rows] == ["7", "7", "7", "<missing-source-record-id>", "12", "<missing-source-record-id>"]
+    assert sorted(r["source_record_id"] for r in rows) == sorted(["7", "7", "7", "<missing-source-record-id>", "12", "<missing-source-record-id>"])
     assert {r["ingest_timestamp"] for r in rows} == {r["api_pull_timestamp"] for r in rows}
     deduped = jobs.dedup_bronze(spark, data)
     assert deduped.count() == 4
