@@ -23,7 +23,7 @@ from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
 from civiclake.sources.layers import CURSOR_TABLE, LayerStore
 from civiclake.sources.tables import read_source, spread
-from civiclake.sources.workspace import new_run_folder
+from civiclake.sources.workspace import checkpoint_root, new_run_folder
 
 RAW = "bronze.service_requests_raw"
 DEDUP = "bronze.service_requests_dedup"
@@ -63,9 +63,11 @@ def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime)
     succeeded, and never moves back.
     """
     current = CUR.read_cursor_value(store.read(CURSOR_TABLE)) if store.exists(CURSOR_TABLE) else None
-    outcomes = API.run_outcomes(api_pages)
-    failed = [r["run_id"] for r in outcomes.filter(F.col("stop_reason") == API.STOP_NOT_A_LIST).select("run_id").collect()]
-    fp = B.fingerprint(spread(API.api_records(api_pages)), "record").withColumn(
+    # One walk per job: bounded by the page cap, stored once, read by the report and the ingest.
+    checkpoint_root(store.spark)
+    walked = API.walk_pages(api_pages).checkpoint(eager=True)
+    failed = [r["run_id"] for r in walked.filter(F.col("run_rejected")).select("run_id").distinct().collect()]
+    fp = B.fingerprint(API.records_of_walk(walked), "record").withColumn(
         "created_text", B.trim_unicode(B.payload_field("created_date"))
     )
     if current is not None:
@@ -176,7 +178,7 @@ def resume_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     append_landed(store, read_source(spark, data_dir, "request_records"), DEFAULT_CLOCK.ingest_ts)
     # First attempt: the append lands, then the job stops before the cursor is stored.
     current = CUR.read_cursor_value(store.read(CURSOR_TABLE))
-    fp = B.fingerprint(spread(API.api_records(pages)), "record").withColumn(
+    fp = B.fingerprint(API.api_records(pages), "record").withColumn(
         "created_text", B.trim_unicode(B.payload_field("created_date"))
     )
     if current is not None:

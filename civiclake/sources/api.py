@@ -115,7 +115,12 @@ def api_records(api_pages: DataFrame, max_pages: int = MAX_API_PAGES) -> DataFra
     (1-based in the run, page then array order), record (exact element text),
     pulled_at (the page's fetch time).  A record fetched twice gives two rows.
     """
-    good = walk_pages(api_pages, max_pages).filter(~F.col("run_rejected"))
+    return records_of_walk(walk_pages(api_pages, max_pages))
+
+
+def records_of_walk(walked: DataFrame) -> DataFrame:
+    """The records of walked pages (from :func:`walk_pages`) of runs that were not rejected."""
+    good = walked.filter(~F.col("run_rejected"))
     exploded = good.select(
         "run_id", "page_index", "records_before", F.col("fetched_at").alias("pulled_at"), F.posexplode("elements")
     )
