@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import schemas
-from civiclake.functions.jsontext import KIND_MALFORMED, KIND_NOT_OBJECT, KIND_OBJECT, canonical_json
+from civiclake.functions.jsontext import KIND_MALFORMED, KIND_NOT_OBJECT, KIND_OBJECT, json_kind
 from civiclake.functions.text import clean_text, normalize_borough, trim_unicode
 from civiclake.functions.times import hundredths_from_seconds, parse_utc_time
 from civiclake.settings import CLOSED_STATUSES
@@ -19,8 +19,8 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def payload_kind(payload: str = "raw_payload") -> Column:
-    """``object``, ``not_object`` or ``malformed`` for stored payload text."""
-    return canonical_json(F.col(payload)).getField("kind")
+    """``object``, ``not_object`` or ``malformed`` for stored payload text (decoded, not re-serialized)."""
+    return json_kind(F.col(payload))
 
 
 def parse_payload(bronze: DataFrame) -> DataFrame:
