@@ -23,15 +23,18 @@ from civiclake.operators import dimensions as D
 from civiclake.operators import facts as FT
 from civiclake.operators import marts as M
 from civiclake.operators import reference as R
+from civiclake.operators import quality as Q
 from civiclake.operators import silver as S
 from civiclake.settings import DEFAULT_CLOCK, RunClock
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
+from civiclake import schemas
+from civiclake.sources.layers import LayerStore
 from civiclake.sources.tables import SOURCE_TABLES, read_source, source_path, spread
 from civiclake.sources.workspace import checkpoint_root, path_exists, snapshot_fingerprint
 
 #: Bumped whenever the stored layout of a staged layer changes.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -62,6 +65,9 @@ class Lakehouse:
         self.data_dir = data_dir
         self.clock = clock
         self._stage_dir = self._snapshot_folder() if stage else None
+        self.store = LayerStore(spark, self._stage_dir) if stage else None
+        #: Gate reports computed while building, by gate name.
+        self.gate_reports: dict[str, list] = {}
 
     def _snapshot_folder(self) -> str:
         paths = [source_path(self.data_dir, name) for name in SOURCE_TABLES]
@@ -82,6 +88,29 @@ class Lakehouse:
             build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _table(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A declared layer table of this snapshot: written once through the checked
+        writer (declared schema and partitioning), then read in declared column order."""
+        if self.store is None:
+            return build()
+        if not path_exists(self.spark, f"{self.store.path(table)}/_SUCCESS"):
+            self.store.overwrite(build(), table)
+        schema, _ = schemas.LAYER_TABLES[table]
+        return schemas.conform(self.store.read(table), schema)
+
+    def silver_gate(self) -> list:
+        """The silver gate's report, computed once; gold builds run it first (report mode)."""
+        if "silver" not in self.gate_reports:
+            self.gate_reports["silver"] = Q.validate_silver(self.silver).collect()
+        return self.gate_reports["silver"]
+
+    def _gold(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        def gated() -> DataFrame:
+            self.silver_gate()
+            return build()
+
+        return self._table(table, gated)
+
     # -- sources ---------------------------------------------------------
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
@@ -158,49 +187,49 @@ class Lakehouse:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._staged("silver", lambda: S.to_silver(self.flagged, self.clock.load_ts))
+        return self._table("silver.service_requests_clean", lambda: S.to_silver(self.flagged, self.clock.load_ts))
 
     @cached_property
     def agency_reference(self) -> DataFrame:
-        return self._staged("agency_reference", lambda: R.agency_reference(self.silver, self.clock.load_ts))
+        return self._table("silver.agency_reference", lambda: R.agency_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def complaint_type_reference(self) -> DataFrame:
-        return self._staged("complaint_type_reference", lambda: R.complaint_type_reference(self.silver, self.clock.load_ts))
+        return self._table("silver.complaint_type_reference", lambda: R.complaint_type_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def location_reference(self) -> DataFrame:
-        return self._staged("location_reference", lambda: R.location_reference(self.silver, self.clock.load_ts))
+        return self._table("silver.location_reference", lambda: R.location_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def status_reference(self) -> DataFrame:
-        return self._staged("status_reference", lambda: R.status_reference(self.silver, self.clock.load_ts))
+        return self._table("silver.status_reference", lambda: R.status_reference(self.silver, self.clock.load_ts))
 
     # -- gold ------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._staged("dim_date", lambda: D.dim_date(self.silver))
+        return self._gold("gold.dim_date", lambda: D.dim_date(self.silver))
 
     @cached_property
     def dim_agency(self) -> DataFrame:
-        return self._staged("dim_agency", lambda: D.dim_agency(self.agency_reference, self.clock.load_ts))
+        return self._gold("gold.dim_agency", lambda: D.dim_agency(self.agency_reference, self.clock.load_ts))
 
     @cached_property
     def dim_complaint_type(self) -> DataFrame:
-        return self._staged("dim_complaint_type", lambda: D.dim_complaint_type(self.complaint_type_reference, self.clock.load_ts))
+        return self._gold("gold.dim_complaint_type", lambda: D.dim_complaint_type(self.complaint_type_reference, self.clock.load_ts))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return self._staged("dim_location", lambda: D.dim_location(self.location_reference, self.clock.load_ts))
+        return self._gold("gold.dim_location", lambda: D.dim_location(self.location_reference, self.clock.load_ts))
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        return self._staged("dim_status", lambda: D.dim_status(self.status_reference, self.clock.load_ts))
+        return self._gold("gold.dim_status", lambda: D.dim_status(self.status_reference, self.clock.load_ts))
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._staged(
-            "fact",
+        return self._gold(
+            "gold.fact_service_requests",
             lambda: FT.fact_service_requests(
                 self.silver, self.dim_agency, self.dim_complaint_type, self.dim_location, self.dim_status
             ),
