@@ -52,8 +52,8 @@ class Lakehouse:
         clock: RunClock = DEFAULT_CLOCK,
         stage: bool = True,
     ):
-        """``stage``: write raw bronze, deduplicated bronze, silver, the reference
-        tables, the dimensions and the fact as Parquet
+        """``stage``: write raw bronze, deduplicated bronze, silver, the dimensions
+        and the fact as Parquet
         under the checkpoint root the first time they are needed, and read them
         back, so every later branch starts from stored columns.  The folder is
         keyed by a fingerprint of the source tables (path, bytes, modification
@@ -191,19 +191,19 @@ class Lakehouse:
 
     @cached_property
     def agency_reference(self) -> DataFrame:
-        return self._table("silver.agency_reference", lambda: R.agency_reference(self.silver, self.clock.load_ts))
+        return R.agency_reference(self.silver, self.clock.load_ts)
 
     @cached_property
     def complaint_type_reference(self) -> DataFrame:
-        return self._table("silver.complaint_type_reference", lambda: R.complaint_type_reference(self.silver, self.clock.load_ts))
+        return R.complaint_type_reference(self.silver, self.clock.load_ts)
 
     @cached_property
     def location_reference(self) -> DataFrame:
-        return self._table("silver.location_reference", lambda: R.location_reference(self.silver, self.clock.load_ts))
+        return R.location_reference(self.silver, self.clock.load_ts)
 
     @cached_property
     def status_reference(self) -> DataFrame:
-        return self._table("silver.status_reference", lambda: R.status_reference(self.silver, self.clock.load_ts))
+        return R.status_reference(self.silver, self.clock.load_ts)
 
     # -- gold ------------------------------------------------------------
     @cached_property
