@@ -132,3 +132,46 @@ def records_of_walk(walked: DataFrame) -> DataFrame:
         F.col("col").alias("record"),
         "pulled_at",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating the page audit: the
+# latest 200 response per offset, pages walked while contiguous and full,
+# and the reason paging stopped.
+API_PAGE_AUDIT_SQL = """
+WITH ok AS (
+  SELECT run_id, page_offset, page_limit, body,
+         row_number() OVER (PARTITION BY run_id, page_offset ORDER BY fetched_at DESC, body DESC) AS rn
+  FROM api_pages WHERE http_status = 200
+), pages AS (
+  SELECT run_id, page_limit,
+         CASE WHEN page_limit > 0 AND page_offset >= 0 AND page_offset % page_limit = 0 THEN page_offset // page_limit END AS k,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON) END AS n
+  FROM ok WHERE rn = 1
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY k) - 1 AS pos,
+         coalesce(sum(CASE WHEN n IS NULL OR n < page_limit THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY run_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stopped_before
+  FROM pages WHERE k IS NOT NULL AND k < 10
+), walked AS (
+  SELECT * FROM ordered WHERE k = pos AND stopped_before = 0
+), walk AS (
+  SELECT run_id, count(*) AS pages_walked, coalesce(sum(n), 0) AS records_returned,
+         count(*) FILTER (WHERE n IS NULL) AS not_lists, arg_max(n, k) AS last_n, arg_max(page_limit, k) AS last_limit
+  FROM walked GROUP BY run_id
+), runs AS (
+  SELECT run_id, count(*) AS fetches, count(*) FILTER (WHERE http_status <> 200) AS failed_fetches
+  FROM api_pages GROUP BY run_id
+), reasons AS (
+  SELECT runs.run_id, runs.fetches, runs.failed_fetches, coalesce(walk.pages_walked, 0) AS pages_walked,
+         coalesce(walk.records_returned, 0) AS records_returned,
+         CASE WHEN coalesce(walk.not_lists, 0) > 0 THEN 'not_a_list'
+              WHEN walk.last_n = 0 THEN 'empty_page'
+              WHEN walk.last_n < walk.last_limit THEN 'short_page'
+              WHEN coalesce(walk.pages_walked, 0) >= 10 THEN 'page_cap'
+              ELSE 'missing_page' END AS stop_reason
+  FROM runs LEFT JOIN walk ON runs.run_id = walk.run_id
+)
+SELECT run_id, fetches::BIGINT AS fetches, failed_fetches::BIGINT AS failed_fetches, pages_walked::INT AS pages_walked,
+       records_returned::BIGINT AS records_returned, stop_reason, stop_reason IN ('short_page', 'empty_page') AS run_ok
+FROM reasons
+"""

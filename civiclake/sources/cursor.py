@@ -114,3 +114,21 @@ WITH usable AS (
 SELECT column_name, value, updated_at FROM usable
 ORDER BY written DESC NULLS LAST, value DESC LIMIT 1
 """
+
+# Reference SQL (DuckDB): each created_date cursor row, whether it is usable,
+# and whether it moved the cursor back against rows written strictly earlier.
+CURSOR_AUDIT_SQL = r"""
+WITH history AS (
+  SELECT updated_at, value,
+         regexp_full_match(coalesce(trim(value), ''), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+           AND try_cast(CASE WHEN regexp_matches(trim(value), '(Z|[+-]\d{2}:\d{2})$') THEN trim(value)
+                             ELSE trim(value) || '+00:00' END AS TIMESTAMPTZ) IS NOT NULL AS usable,
+         epoch_us(try_cast(replace(regexp_replace(trim(updated_at), ' ', 'T'), 'Z', '+00:00') AS TIMESTAMPTZ)) AS written,
+         epoch_us(try_cast(CASE WHEN regexp_matches(trim(value), '(Z|[+-]\d{2}:\d{2})$') THEN trim(value)
+                                ELSE trim(value) || '+00:00' END AS TIMESTAMPTZ)) AS value_us
+  FROM cursor_log WHERE column_name = 'created_date'
+)
+SELECT updated_at, value, coalesce(usable, false) AS usable,
+       coalesce(usable AND value_us < (SELECT max(p.value_us) FROM history p WHERE p.usable AND p.written < history.written), false) AS moved_back
+FROM history
+"""

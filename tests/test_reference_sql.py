@@ -14,6 +14,8 @@ FUNCTIONS = {
     "batch_run_summary": queries.batch_run_summary,
     "reconcile_batch_manifest": queries.reconcile_batch_manifest,
     "current_cursor": queries.current_cursor,
+    "cursor_audit": queries.cursor_audit,
+    "api_page_audit": queries.api_page_audit,
 }
 
 
