@@ -201,3 +201,18 @@ SELECT coalesce(log.file_path, landed.file_path) AS file_path, log.batch_id, log
             ELSE 'mismatch' END AS outcome
 FROM log FULL OUTER JOIN landed ON log.file_path = landed.file_path
 """
+
+# DuckDB's JSON reader accepts a trailing comma before a closing bracket,
+# which is not valid JSON; the statement rejects that text explicitly.
+LANDING_INVENTORY_SQL = r"""
+WITH lines AS (
+  SELECT CAST(regexp_extract(file_path, 'ingest_date=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS landing_date,
+         file_path, line_number, record,
+         NOT coalesce(json_type(TRY_CAST(record AS JSON)) = 'OBJECT' AND NOT regexp_matches(record, ',\s*[}\]]'), false) AS bad
+  FROM request_records
+)
+SELECT landing_date, count(DISTINCT file_path)::BIGINT AS files, count(*)::BIGINT AS lines,
+       (count(*) - count(DISTINCT (file_path, line_number)))::BIGINT AS repeated_lines,
+       count(DISTINCT record)::BIGINT AS distinct_records, count(*) FILTER (WHERE bad)::BIGINT AS malformed_lines
+FROM lines GROUP BY landing_date
+"""

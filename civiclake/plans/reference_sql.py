@@ -4,7 +4,7 @@ Each statement reads the raw tables as views named after them and lives next
 to the code of the query it describes.
 """
 
-from civiclake.operators.audit import BATCH_RUN_SUMMARY_SQL, RECONCILE_BATCH_MANIFEST_SQL
+from civiclake.operators.audit import BATCH_RUN_SUMMARY_SQL, LANDING_INVENTORY_SQL, RECONCILE_BATCH_MANIFEST_SQL
 from civiclake.sources.api import API_PAGE_AUDIT_SQL
 from civiclake.sources.cursor import CURRENT_CURSOR_SQL, CURSOR_AUDIT_SQL
 
@@ -14,4 +14,5 @@ QUERIES: dict[str, str] = {
     "current_cursor": CURRENT_CURSOR_SQL,
     "cursor_audit": CURSOR_AUDIT_SQL,
     "api_page_audit": API_PAGE_AUDIT_SQL,
+    "landing_inventory": LANDING_INVENTORY_SQL,
 }

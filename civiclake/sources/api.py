@@ -145,7 +145,7 @@ WITH ok AS (
 ), pages AS (
   SELECT run_id, page_limit,
          CASE WHEN page_limit > 0 AND page_offset >= 0 AND page_offset % page_limit = 0 THEN page_offset // page_limit END AS k,
-         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON) END AS n
+         CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'ARRAY' THEN json_array_length(TRY_CAST(body AS JSON)) END AS n
   FROM ok WHERE rn = 1
 ), ordered AS (
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY k) - 1 AS pos,

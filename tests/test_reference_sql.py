@@ -16,6 +16,7 @@ FUNCTIONS = {
     "current_cursor": queries.current_cursor,
     "cursor_audit": queries.cursor_audit,
     "api_page_audit": queries.api_page_audit,
+    "landing_inventory": queries.landing_inventory,
 }
 
 
