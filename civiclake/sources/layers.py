@@ -20,10 +20,13 @@ CURSOR_TABLE = "state.extraction_cursor"
 class LayerStore:
     """Read and write the lakehouse's tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", register: bool = False):
+        """``register``: also register every written table in the session catalog under its
+        layer name, refusing a name that is already registered at another path."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = file_format
+        self.register = register
 
     def path(self, table: str) -> str:
         layer, name = table.split(".", 1)
@@ -66,8 +69,40 @@ class LayerStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(table))
+        if self.register:
+            self.register_table(table)
         return int(obs.get["rows"])
 
+    def registered_location(self, table: str) -> str | None:
+        """The path a catalog table is registered at, or None when it is not registered."""
+        layer, name = table.split(".", 1)
+        if not self.spark.catalog.databaseExists(layer) or not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
+        for r in rows:
+            if r["col_name"] == "Location":
+                return r["data_type"]
+        return None
+
+    def register_table(self, table: str) -> None:
+        """Register ``table`` at its path; a registration at another path is an error.
+
+        Paths compare without a trailing slash or a ``file:`` scheme.
+        """
+        layer, name = table.split(".", 1)
+        path = self.path(table)
+
+        def norm(p: str) -> str:
+            return p.replace("file://", "").replace("file:", "").rstrip("/")
+
+        current = self.registered_location(table)
+        if current is not None:
+            if norm(current) != norm(path):
+                raise ValueError(f"{table} is registered at {current}, not at {path}")
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` USING {self.format} LOCATION '{path}'")
+
     def append(self, df: DataFrame, table: str) -> int:
         return self.write(df, table, "append")
 
@@ -84,5 +119,7 @@ class LayerStore:
                 if partition_by:
                     writer = writer.partitionBy(*partition_by)
                 writer.save(self.path(table))
+                if self.register:
+                    self.register_table(table)
                 created.append(table)
         return created

@@ -39,3 +39,25 @@ def test_clean_input_passes_every_gate(spark, tmp_path):
     counts, reports = jobs.refresh(spark, data, root=str(tmp_path / "lake"), enforce_gates=True)
     assert {r["table_name"]: r["row_count"] for r in counts.collect()}["gold.fact_service_requests"] == 6
     assert all(row["passed"] for gate in reports.values() for row in gate)
+
+
+def test_layer_store_checks_schema_refuses_self_overwrite_and_registers(spark, tmp_path):
+    from civiclake import schemas
+    from civiclake.sources.layers import LayerStore
+
+    store = LayerStore(spark, str(tmp_path / "lake"), register=True)
+    created = store.create_layer_tables()
+    assert len(created) == len(schemas.LAYER_TABLES)
+    assert store.create_layer_tables() == []
+    status = spark.createDataFrame([("Open", "Open", False, None)], schemas.STATUS_REFERENCE)
+    assert store.overwrite(status, "silver.status_reference") == 1
+    with pytest.raises(ValueError, match="reads from it"):
+        store.overwrite(store.read("silver.status_reference"), "silver.status_reference")
+    with pytest.raises(ValueError, match="schema"):
+        store.overwrite(status.drop("load_timestamp"), "silver.status_reference")
+    assert spark.table("silver.status_reference").count() == 1
+    other = LayerStore(spark, str(tmp_path / "elsewhere"), register=True)
+    with pytest.raises(ValueError, match="registered at"):
+        other.overwrite(status, "silver.status_reference")
+    with pytest.raises(FileNotFoundError):
+        LayerStore(spark, str(tmp_path / "empty")).read("gold.dim_date")
