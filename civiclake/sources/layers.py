@@ -42,7 +42,8 @@ class LayerStore:
         """Scan a stored table; a table that was never written is a clear error."""
         if not self.exists(table):
             raise FileNotFoundError(f"table {table} has not been written under {self.root}")
-        return self.spark.read.format(self.format).load(self.path(table))
+        schema, _ = self._declared(table)
+        return self.spark.read.schema(schema).format(self.format).load(self.path(table))
 
     def _declared(self, table: str):
         if table == CURSOR_TABLE:
@@ -100,8 +101,13 @@ class LayerStore:
             if norm(current) != norm(path):
                 raise ValueError(f"{table} is registered at {current}, not at {path}")
             return
+        schema, partition_by = self._declared(table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` USING {self.format} LOCATION '{path}'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` ({columns}) USING {self.format}{partitioned} LOCATION '{path}'"
+        )
 
     def append(self, df: DataFrame, table: str) -> int:
         return self.write(df, table, "append")
