@@ -31,12 +31,12 @@ def assign_surrogate_keys(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k) for k in partition_by]
     # Position of each row inside its sorted range partition: the low bits of
     # monotonically_increasing_id count rows within the partition.
     ranged = (
-        df.repartitionByRange(parts, *keys, *order)
+        # No fixed count: adaptive execution merges neighbouring ranges of a small input.
+        df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
