@@ -18,7 +18,7 @@ from civiclake.operators import bronze as B
 from civiclake.operators import quality as Q
 from civiclake.operators import silver as S
 from civiclake.plans.lakehouse import Lakehouse, use_utc
-from civiclake.settings import DEFAULT_CLOCK, LANDING_PREFIX, SOURCE_LANDED, RunClock, utc
+from civiclake.settings import DEFAULT_CLOCK, LANDING_PREFIX, RunClock, utc
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
 from civiclake.sources.layers import CURSOR_TABLE, LayerStore

@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake import schemas
 from civiclake.operators import audit as A
 from civiclake.operators import bronze as B
 from civiclake.operators import history as H
@@ -450,4 +449,4 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.dedup_summary(lh.raw_bronze, lh.dedup_bronze)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "schemas"}]
+__all__ = [name for name in dir() if not name.startswith("_") and name != "annotations"]
