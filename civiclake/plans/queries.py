@@ -388,10 +388,6 @@ def stale_api_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- quality and reconciliation ---------------------------------------------------------
 
 
-def _raw_bronze(lh: Lakehouse) -> DataFrame:
-    return B.bronze_columns(lh.raw_bronze)
-
-
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-or-blank counts of raw bronze payload and hash and of silver id, creation time and date, and hash."""
     lh = _lh(spark, data_dir)
@@ -492,6 +488,7 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_dimensions(lh: Lakehouse) -> dict:
+    """The four non-date dimensions with their business keys, as the gold gate checks them."""
     from civiclake.operators.dimensions import LOCATION_KEYS
 
     return {
