@@ -272,3 +272,4 @@ def json_kind(texts: pd.Series) -> pd.Series:
     """Kind of each text: ``object``, ``not_object`` (other valid JSON) or ``malformed``."""
     decoder = json.JSONDecoder(parse_constant=_reject_constant)
     return pd.Series([kind_of(t, decoder) for t in texts], index=texts.index, dtype=object)
+
