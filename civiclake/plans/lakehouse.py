@@ -11,6 +11,7 @@ one-row extraction cursor, which the API ingest needs as a filter literal.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
 from functools import cached_property
 
@@ -37,6 +38,19 @@ from civiclake.sources.workspace import checkpoint_root, path_exists, snapshot_f
 LAYOUT_VERSION = 2
 
 
+def code_digest() -> str:
+    """Digest of this library's source, so stored layers never outlive the code that built them."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(handle.read())
+    return digest.hexdigest()
+
+
 def use_utc(spark: SparkSession) -> None:
     """Dates and hours are UTC; pin the session zone so date parts never shift."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -71,7 +85,7 @@ class Lakehouse:
 
     def _snapshot_folder(self) -> str:
         paths = [source_path(self.data_dir, name) for name in SOURCE_TABLES]
-        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION))
+        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION, code_digest()))
         digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:24]
         return f"{checkpoint_root(self.spark)}/lakehouse-{digest}"
 
