@@ -8,6 +8,7 @@ Raw bronze is append-only; every other table is rebuilt from it.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from civiclake.sources.layers import CURSOR_TABLE, LayerStore
 from civiclake.sources.tables import read_source, spread
 from civiclake.sources.workspace import checkpoint_root, new_run_folder
 
+LOG = logging.getLogger("civiclake.jobs")
+
 RAW = "bronze.service_requests_raw"
 DEDUP = "bronze.service_requests_dedup"
 SILVER = "silver.service_requests_clean"
@@ -67,6 +70,8 @@ def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime)
     checkpoint_root(store.spark)
     walked = API.walk_pages(api_pages).checkpoint(eager=True)
     failed = [r["run_id"] for r in walked.filter(F.col("run_rejected")).select("run_id").distinct().collect()]
+    if failed:
+        LOG.warning("API runs rejected (a walked page is not a JSON array): %s", ", ".join(sorted(failed)))
     fp = B.fingerprint(API.records_of_walk(walked), "record").withColumn(
         "created_text", B.trim_unicode(B.payload_field("created_date"))
     )
@@ -150,7 +155,9 @@ def rebuild_dedup(store: LayerStore) -> dict:
     raw = store.read(RAW)
     out = store.overwrite(B.bronze_columns(B.dedup_bronze(raw)), DEDUP)
     rows_in = raw.count()
-    return {"rows_in": rows_in, "rows_out": out, "rows_removed": rows_in - out}
+    summary = {"rows_in": rows_in, "rows_out": out, "rows_removed": rows_in - out}
+    LOG.info("bronze deduplication: %(rows_in)d rows in, %(rows_out)d out, %(rows_removed)d removed", summary)
+    return summary
 
 
 def dedup_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +271,7 @@ def refresh(
     reports = {}
     silver_report = Q.validate_silver(store.read(SILVER))
     reports["silver"] = silver_report.collect()
+    LOG.info("silver gate: %s", [(r["check"], r["observed"], r["passed"]) for r in reports["silver"]])
     if enforce_gates:
         Q.raise_on_failure(silver_report, "silver gate")
 

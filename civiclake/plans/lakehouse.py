@@ -10,6 +10,7 @@ one-row extraction cursor, which the API ingest needs as a filter literal.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections.abc import Callable
@@ -38,6 +39,7 @@ from civiclake.sources.workspace import checkpoint_root, path_exists, snapshot_f
 LAYOUT_VERSION = 2
 
 
+@functools.lru_cache(maxsize=1)
 def code_digest() -> str:
     """Digest of this library's source, so stored layers never outlive the code that built them."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
