@@ -1,4 +1,7 @@
-"""Build small raw-table folders for tests, in the raw tables' own schemas."""
+"""Build small raw-table folders for tests, in the raw tables' own schemas.
+
+Every record, page, batch and cursor row built with these helpers is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -28,6 +28,7 @@ def test_canonical_json_keeps_numbers_as_written():
 
 
 def test_non_objects_keep_their_text():
+    # Deliberately broken record texts, made up for the test.
     for text, kind in [("[1]", "not_object"), ("null", "not_object"), ('"s"', "not_object"), ("7", "not_object"),
                        ('{"a":1,}', "malformed"), ("{bad", "malformed"), ("", "malformed"), ("<html>", "malformed"),
                        ('{"a": NaN}', "malformed")]:

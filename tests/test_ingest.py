@@ -105,6 +105,7 @@ def test_api_ingest_keeps_records_at_or_after_the_cursor(spark, tmp_path):
 
 
 def test_landed_ingest_keeps_repeats_and_one_hash_per_payload(spark, tmp_path):
+    # Records made up for the test, including one that is not an object.
     a = '{"unique_key": "7", "agency": "DEP"}'
     b = '{"agency":"DEP","unique_key":"7"}'
     lines = landed(a, a, b, "[1]", '{"unique_key": 12}', '{"unique_key": "  "}')

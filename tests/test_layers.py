@@ -1,4 +1,7 @@
-"""Silver, reference tables, dimensions, fact and marts on small records built here."""
+"""Silver, reference tables, dimensions, fact and marts on small records built here.
+
+All records are made up for the tests.
+"""
 
 import datetime as dt
 
