@@ -55,7 +55,7 @@ CARRIED_ONLY_BY_BRONZE = ("raw_payload", "ingest_id", "file_path", "api_pull_tim
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
-    """One row per non-null ``request_id``, plus every row without one.
+    """One row per non-null ``request_id``, plus every row without one (given unique hashes).
 
     The latest version has the greatest ``updated_at``, then ``closed_at``,
     then ``created_at`` (nulls last), then the greatest ``record_hash``.  The
@@ -64,8 +64,6 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
     of versions is pre-aggregated on the map side instead of sorted in one task.
     """
     cols = [c for c in parsed.columns if c not in CARRIED_ONLY_BY_BRONZE]
-    keyed = parsed.filter(F.col("request_id").isNotNull())
-    keyless = parsed.filter(F.col("request_id").isNull())
     winner = F.max(
         F.struct(
             F.col("updated_at").alias("k1"),
@@ -75,8 +73,12 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
             *[F.col(c).alias(f"v_{c}") for c in cols],
         )
     ).alias("w")
-    latest = keyed.groupBy("request_id").agg(winner).select([F.col(f"w.v_{c}").alias(c) for c in cols])
-    return latest.unionByName(keyless.select(*cols))
+    # A row without a request id is its own group (its payload hash is unique),
+    # so keyed and keyless rows share one scan and one aggregation.
+    keyless_hash = F.when(F.col("request_id").isNull(), F.col("record_hash"))
+    return parsed.groupBy(F.col("request_id").alias("_id"), keyless_hash.alias("_hash")).agg(winner).select(
+        [F.col(f"w.v_{c}").alias(c) for c in cols]
+    )
 
 
 def is_closed_expr(closed_at: Column, status: Column) -> Column:
