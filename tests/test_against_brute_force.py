@@ -143,3 +143,19 @@ def test_status_history_numbers_versions_in_time_order(spark, odd_dir):
             want.add((rid, i + 1, v["hash"], v["f"]["status"], i + 1 == len(items)))
     got = {(r["request_id"], r["version_number"], r["record_hash"], r["status_name"], r["is_latest"]) for r in queries.status_history(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_dedup_is_idempotent_and_latest_ignores_partitioning(spark, odd_dir):
+    from civiclake.operators import bronze as B
+    from civiclake.operators import silver as S
+
+    lh = Lakehouse(spark, odd_dir)
+    once = lh.dedup_bronze
+    twice = B.dedup_bronze(once)
+    assert sorted(r["record_hash"] for r in twice.collect()) == sorted(r["record_hash"] for r in once.collect())
+
+    def latest(parts):
+        parsed = S.parse_payload(lh.dedup_bronze.repartition(parts))
+        return sorted((r["request_id"] or "", r["record_hash"]) for r in S.latest_versions(parsed).select("request_id", "record_hash").collect())
+
+    assert latest(1) == latest(7)
