@@ -159,3 +159,29 @@ def test_dedup_is_idempotent_and_latest_ignores_partitioning(spark, odd_dir):
         return sorted((r["request_id"] or "", r["record_hash"]) for r in S.latest_versions(parsed).select("request_id", "record_hash").collect())
 
     assert latest(1) == latest(7)
+
+
+def test_stale_api_versions(spark, odd_dir):
+    from civiclake.plans import queries
+
+    raw = brute.bronze(odd_dir)
+    api = [b for b in raw if b["system"] == "open_data_api"]
+    api_hashes = {b["hash"] for b in api}
+    silver = {r["request_id"]: r for r in brute.silver(odd_dir) if r["request_id"] is not None}
+    closed_by_id = {}
+    for v in brute.versions(api):
+        if v["request_id"] is None:
+            continue
+        status = v["f"]["status"]
+        closed = v["closed_at"] is not None or (status is not None and status.lower() in ("closed", "resolved"))
+        closed_by_id.setdefault(v["request_id"], []).append(closed)
+    want = {}
+    for rid, closed in closed_by_id.items():
+        row = silver[rid]
+        counts = want.setdefault(row["agency_code"] or "<unknown>", [0, 0, 0])
+        superseded = row["record_hash"] not in api_hashes
+        counts[0] += 1
+        counts[1] += superseded
+        counts[2] += superseded and row["is_closed"] and not any(closed)
+    got = {r["agency_code"]: [r["api_requests"], r["superseded"], r["closed_since_pull"]] for r in queries.stale_api_versions(spark, odd_dir).collect()}
+    assert got == want
