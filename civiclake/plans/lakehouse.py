@@ -68,8 +68,8 @@ class Lakehouse:
         clock: RunClock = DEFAULT_CLOCK,
         stage: bool = True,
     ):
-        """``stage``: write raw bronze, deduplicated bronze, silver, the dimensions
-        and the fact as Parquet
+        """``stage``: write raw bronze and deduplicated bronze as Parquet, and silver,
+        the reference tables, dimensions, fact and marts as declared tables,
         under the checkpoint root the first time they are needed, and read them
         back, so every later branch starts from stored columns.  The folder is
         keyed by a fingerprint of the source tables (path, bytes, modification
@@ -207,19 +207,19 @@ class Lakehouse:
 
     @cached_property
     def agency_reference(self) -> DataFrame:
-        return R.agency_reference(self.silver, self.clock.load_ts)
+        return self._table("silver.agency_reference", lambda: R.agency_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def complaint_type_reference(self) -> DataFrame:
-        return R.complaint_type_reference(self.silver, self.clock.load_ts)
+        return self._table("silver.complaint_type_reference", lambda: R.complaint_type_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def location_reference(self) -> DataFrame:
-        return R.location_reference(self.silver, self.clock.load_ts)
+        return self._table("silver.location_reference", lambda: R.location_reference(self.silver, self.clock.load_ts))
 
     @cached_property
     def status_reference(self) -> DataFrame:
-        return R.status_reference(self.silver, self.clock.load_ts)
+        return self._table("silver.status_reference", lambda: R.status_reference(self.silver, self.clock.load_ts))
 
     # -- gold ------------------------------------------------------------
     @cached_property
@@ -253,12 +253,12 @@ class Lakehouse:
 
     @cached_property
     def volume_daily(self) -> DataFrame:
-        return M.request_volume_daily(self.fact)
+        return self._table("gold.mart_request_volume_daily", lambda: M.request_volume_daily(self.fact))
 
     @cached_property
     def service_performance(self) -> DataFrame:
-        return M.service_performance(self.fact)
+        return self._table("gold.mart_service_performance", lambda: M.service_performance(self.fact))
 
     @cached_property
     def backlog(self) -> DataFrame:
-        return M.backlog_snapshot(self.fact, self.clock.snapshot_day)
+        return self._table("gold.mart_backlog_snapshot", lambda: M.backlog_snapshot(self.fact, self.clock.snapshot_day))
