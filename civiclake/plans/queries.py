@@ -514,3 +514,11 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name != "annotations"]
+
+
+def gate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze, silver and gold gate reports of one snapshot as one table, with the gate name."""
+    bronze = validate_bronze(spark, data_dir).select(F.lit("bronze").alias("gate"), "*")
+    silver = validate_silver(spark, data_dir).select(F.lit("silver").alias("gate"), "*")
+    gold = validate_gold(spark, data_dir).select(F.lit("gold").alias("gate"), "*")
+    return bronze.unionByName(silver).unionByName(gold)
