@@ -77,6 +77,8 @@ def _payload_map(df: DataFrame) -> Column:
 def payload_null_counts(dedup: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Per declared field, records where it is absent, JSON null or ''; non-objects miss every field."""
     names = [f["field_name"] for f in declared_fields(field_specs)]
+    if not names:
+        return dedup.sparkSession.createDataFrame([], "field_name string, missing_rows bigint")
     with_map = dedup.select(_payload_map(dedup).alias("_m"))
     missing = [F.count_if(F.coalesce(F.col("_m")[n], F.lit("")) == F.lit("")).alias(f"m{i}") for i, n in enumerate(names)]
     one = with_map.agg(*missing)
@@ -117,6 +119,10 @@ def type_conformance(dedup: DataFrame, field_specs: DataFrame) -> DataFrame:
     A boolean also passes where ``int`` is allowed.
     """
     specs = declared_fields(field_specs)
+    if not specs:
+        return dedup.sparkSession.createDataFrame(
+            [], "record_hash string, field_name string, expected_types string, actual_type string"
+        )
     kinds = top_level_kinds(F.col("raw_payload"))
     objects = dedup
     if "record_kind" in dedup.columns:
@@ -484,6 +490,8 @@ def _missing(c: str, blank: str) -> Column:
 def null_counts(df: DataFrame, fields: list[str], blank: str = "empty") -> DataFrame:
     """(field, missing_rows) per field in one pass; a field the frame lacks is missing in every row."""
     present = set(df.columns)
+    if not fields:
+        return df.sparkSession.createDataFrame([], "field string, missing_rows bigint")
     aggs = [
         (F.count_if(_missing(f, blank)) if f in present else F.count(F.lit(1))).alias(f"m{i}") for i, f in enumerate(fields)
     ]

@@ -32,19 +32,35 @@ def land_api_runs(api_pages: DataFrame, root: str) -> int:
     return dated.count()
 
 
+def _has_data_files(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().startswith("part-"):
+            return True
+    return False
+
+
 def read_landed_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Rows (file_path, line_number, record) of landed JSON-lines files, with logical landing paths.
 
     Each file is read whole (a file is one bounded run) and split into lines.
+    A landing folder with no files gives no rows.
     """
-    files = spark.read.schema("value string, ingest_date date, batch_id string").text(root, wholetext=True)
+    if not _has_data_files(spark, root):
+        return spark.createDataFrame([], "file_path string, line_number int, record string")
+    files = spark.read.schema("value string, ingest_date string, batch_id string").text(root, wholetext=True)
     lines = files.select(
         "ingest_date",
         "batch_id",
         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "record"),
     )
     path = F.concat(
-        F.lit(f"{prefix}/ingest_date="), F.date_format("ingest_date", "yyyy-MM-dd"), F.lit("/batch_"), F.col("batch_id"), F.lit(".json")
+        F.lit(f"{prefix}/ingest_date="), F.col("ingest_date"), F.lit("/batch_"), F.col("batch_id"), F.lit(".json")
     )
     return lines.select(path.alias("file_path"), (F.col("pos") + 1).cast("int").alias("line_number"), "record")
 

@@ -61,3 +61,17 @@ def test_layer_store_checks_schema_refuses_self_overwrite_and_registers(spark, t
         other.overwrite(status, "silver.status_reference")
     with pytest.raises(FileNotFoundError):
         LayerStore(spark, str(tmp_path / "empty")).read("gold.dim_date")
+
+
+def test_empty_tables_give_empty_or_zero_results(spark, tmp_path):
+    from civiclake.plans import queries
+
+    data = write_tables(str(tmp_path / "empty"))
+    counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_lakehouse(spark, data).collect()}
+    assert len(counts) == 16 and set(counts.values()) == {0}
+    assert jobs.land_api_extract(spark, data).count() == 0
+    assert queries.type_conformance(spark, data).count() == 0
+    assert queries.payload_null_counts(spark, data).count() == 0
+    assert [tuple(r) for r in queries.key_profile(spark, data).collect()] == [(0, 0, 0)]
+    assert all(r["passed"] for r in queries.quality_thresholds(spark, data).collect())
+    assert queries.current_cursor(spark, data).count() == 0
