@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake import schemas
 from civiclake.functions.times import date_key
-from civiclake.sources.workspace import checkpoint_root
+from civiclake.sources.workspace import new_run_folder
 
 
 def assign_surrogate_keys(
@@ -25,23 +25,26 @@ def assign_surrogate_keys(
     has about one row per group and partition and is joined normally.
     ``total`` names an optional column with the group's row count.
 
-    The partition of each row is fixed once by a reliable checkpoint: range
-    bounds are sampled, and two separately planned exchanges could sample
-    differently, so both branches must read the same stored assignment.
+    The partition and position of each row are fixed once by writing them under
+    the checkpoint root: range bounds are sampled, and two separately planned
+    exchanges could sample differently, so both branches read the same stored
+    assignment.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     keys = [F.col(k) for k in partition_by]
     # Position of each row inside its sorted range partition: the low bits of
     # monotonically_increasing_id count rows within the partition.
-    ranged = (
+    positioned = (
         # No fixed count: adaptive execution merges neighbouring ranges of a small input.
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    # Store the assignment once (one write job, columnar) so both branches read the same rows.
+    stored = new_run_folder(spark, "numbering")
+    positioned.write.parquet(stored)
+    ranged = spark.read.parquet(stored)
     counts = ranged.groupBy("_part", *partition_by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     by_part = Window.partitionBy(*partition_by).orderBy("_part")
     offsets = counts.select(
