@@ -73,8 +73,9 @@ class Lakehouse:
         under the checkpoint root the first time they are needed, and read them
         back, so every later branch starts from stored columns.  The folder is
         keyed by a fingerprint of the source tables (path, bytes, modification
-        time) and the run clock, so every query over the same snapshot reads
-        the same stored layers, as reports read the lakehouse's tables.
+        time), the run clock, the library code and the Spark application, so
+        every query of one application over the same snapshot reads the same
+        stored layers, as reports read the lakehouse's tables.
         """
         use_utc(spark)
         self.spark = spark
@@ -87,7 +88,9 @@ class Lakehouse:
 
     def _snapshot_folder(self) -> str:
         paths = [source_path(self.data_dir, name) for name in SOURCE_TABLES]
-        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION, code_digest()))
+        # The application id keeps concurrent applications from writing the same folder.
+        app = self.spark.sparkContext.applicationId
+        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION, code_digest(), app))
         digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:24]
         return f"{checkpoint_root(self.spark)}/lakehouse-{digest}"
 
