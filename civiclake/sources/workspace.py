@@ -30,8 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's outputs."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh, unique folder under the checkpoint root for one run's outputs.
+
+    It lasts as long as the Spark application: the file system removes it when
+    the driver's JVM ends.
+    """
+    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
