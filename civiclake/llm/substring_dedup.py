@@ -35,7 +35,7 @@ from civiclake.sources.tables import read_source
 LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM
 #: Text bytes per bucket, and documents' bytes that are scanned at once.
-BUCKET_BYTES, SLICE_BYTES = 24 << 20, 2 << 20
+BUCKET_BYTES, SLICE_BYTES = 12 << 20, 2 << 20
 #: Text bytes whose anchors one task packs together.
 PACK_BYTES = 48 << 20
 #: Anchors and surroundings that a bucket resolves at once.
@@ -198,7 +198,9 @@ def _attach(texts: pa.Table, marks: pa.Table) -> pa.Table:
         if doc_id in where:
             a, b = where.pop(doc_id)
             around[a:b] = _surroundings(np.frombuffer(text.as_buffer(), np.uint8), place[a:b].astype(np.int64))
-    return pa.Table.from_batches([_pack(bucket, {"doc": doc, "place": place, "around": around}, "bucket")])
+    packed = _pack(bucket, {"doc": doc, "place": place, "around": around}, "bucket")
+    small = [pa.compress(b, "zstd", asbytes=True) for b in packed.column("around").to_pylist()]
+    return pa.Table.from_batches([packed.set_column(3, "around", pa.array(small, pa.binary()))])
 
 
 def _equal_rows(around: np.ndarray, column: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,8 +259,11 @@ def _cover(parts: int):
             return found
 
         for batch in batches:
-            own, at, bytes_ = _unpack(batch, doc="i8", place="u4", around="u1")
-            held.append((own, at.astype(np.int64), bytes_.reshape(len(own), -1)))
+            own, at = _unpack(batch, doc="i8", place="u4")
+            wide = around.shape[1]
+            sizes = [len(d) // 8 * wide for d in batch.column("doc").to_pylist()]
+            rows = b"".join(pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(batch.column("around").to_pylist(), sizes))
+            held.append((own, at.astype(np.int64), np.frombuffer(rows, np.uint8).reshape(-1, wide)))
             size += len(own)
             if size >= max(CONTEXT_PORTION, len(doc)):
                 yield resolve()
