@@ -18,6 +18,7 @@ from json.encoder import encode_basestring
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,6 +228,17 @@ def value_kinds(text: str | None, decoder: json.JSONDecoder | None = None) -> di
     return {key: _kind(v) for key, v in value.items()}
 
 
+def quote_decimals(payload) -> Column:
+    """Canonical JSON with the fraction and exponent numbers of its members as text.
+
+    Spark's JSON functions write such numbers anew (``11201.50`` becomes
+    ``11201.5``); as text they keep their spelling.  Within a string, a quote
+    always follows a backslash, so only members match.
+    """
+    number = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
+    return F.regexp_replace(payload, rf'(?<!\\)":({number})(?=[,}}])', '":"$1"')
+
+
 _CANONICAL_TYPE = T.StructType(
     [T.StructField("payload", T.StringType()), T.StructField("kind", T.StringType())]
 )

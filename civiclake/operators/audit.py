@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.jsontext import KIND_OBJECT
@@ -53,6 +53,37 @@ def landing_inventory(lines: DataFrame) -> DataFrame:
 
 def reconcile_batch_manifest(request_records: DataFrame, ingest_batches: DataFrame) -> DataFrame:
     """Each landed file's logged row count against the lines that actually landed."""
+    return _manifest(request_records, ingest_batches).drop("run_date", "window_start", "window_end")
+
+
+def backfill_plan(request_records: DataFrame, ingest_batches: DataFrame) -> DataFrame:
+    """Runs of whole UTC days that no complete extract covers: window_start, window_end, days, bad_files.
+
+    Of the files whose window holds a day, those of the latest run date count;
+    the day needs a replay if there are none or any of them is incomplete.
+    """
+    files = _manifest(request_records, ingest_batches).where("window_start IS NOT NULL AND window_end IS NOT NULL")
+    first = F.to_date(F.col("window_start") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND"))
+    after = F.to_date("window_end")
+    files = files.select("file_path", "run_date", first.alias("first"), after.alias("after"), (~F.col("outcome").isin("match", "unknown_count")).alias("bad"))
+    span = files.agg(F.min("first").alias("low"), F.max("after").alias("high")).where("low < high")
+    days = span.select(F.explode(F.sequence("low", F.date_sub("high", 1))).alias("day"))
+    covered = files.where("first < after").select("file_path", "run_date", "bad", F.explode(F.sequence("first", F.date_sub("after", 1))).alias("day"))
+    latest = covered.groupBy("day").agg(F.max("run_date").alias("run_date"))
+    looked_at = covered.join(latest, ["day", "run_date"]).groupBy("day").agg(F.collect_set(F.when(F.col("bad"), F.col("file_path"))).alias("bad_files"))
+    gaps = days.join(looked_at, "day", "left").where("bad_files IS NULL OR size(bad_files) > 0")
+    # one row per calendar day, so one ordered pass stays small
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    merged = gaps.withColumn("run", run).groupBy("run").agg(
+        F.min("day").alias("a"), F.max("day").alias("b"), F.count("*").alias("days"), F.array_distinct(F.flatten(F.collect_list(F.coalesce("bad_files", F.array().cast("array<string>"))))).alias("files")
+    )
+    return merged.select(
+        F.col("a").cast("timestamp").alias("window_start"), F.date_add("b", 1).cast("timestamp").alias("window_end"), "days", F.size("files").cast("long").alias("bad_files")
+    )
+
+
+def _manifest(request_records: DataFrame, ingest_batches: DataFrame) -> DataFrame:
+    """Every landed or logged file with its chosen log row, landed lines and outcome."""
     succeeded = F.col("status") == F.lit("Succeeded")
     log = (
         ingest_batches.filter((F.col("source_system") == F.lit(SOURCE_LANDED)) & F.col("file_path").isNotNull())
@@ -66,6 +97,9 @@ def reconcile_batch_manifest(request_records: DataFrame, ingest_batches: DataFra
                     F.col("batch_id"),
                     F.col("status"),
                     F.col("rows_reported"),
+                    F.col("run_date"),
+                    F.col("window_start"),
+                    F.col("window_end"),
                 )
             ).alias("w")
         )
@@ -75,6 +109,7 @@ def reconcile_batch_manifest(request_records: DataFrame, ingest_batches: DataFra
             F.col("w.status").alias("log_status"),
             F.col("w.rows_reported").cast("long").alias("reported_rows"),
             F.lit(True).alias("_logged"),
+            *[F.col(f"w.{c}").alias(c) for c in ("run_date", "window_start", "window_end")],
         )
     )
     landed = request_records.groupBy("file_path").agg(F.count_distinct("line_number").alias("landed_lines"))
@@ -87,7 +122,8 @@ def reconcile_batch_manifest(request_records: DataFrame, ingest_batches: DataFra
         .otherwise(F.lit("mismatch"))
     )
     return both.select(
-        "file_path", "batch_id", "log_status", "reported_rows", F.col("landed_lines").cast("long"), outcome.alias("outcome")
+        "file_path", "batch_id", "log_status", "reported_rows", F.col("landed_lines").cast("long"), outcome.alias("outcome"),
+        "run_date", "window_start", "window_end",
     )
 
 

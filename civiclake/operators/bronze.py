@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import schemas
-from civiclake.functions.jsontext import KIND_OBJECT, canonical_json
+from civiclake.functions.jsontext import KIND_OBJECT, canonical_json, quote_decimals
 from civiclake.functions.text import clean_text, trim_unicode
 from civiclake.settings import LANDING_PREFIX, MISSING_SOURCE_ID, SOURCE_API, SOURCE_LANDED
 
@@ -45,8 +45,8 @@ def fingerprint(df: DataFrame, text_col: str = "record") -> DataFrame:
 
 
 def payload_field(field: str, payload: str = "raw_payload", kind: str = "record_kind") -> Column:
-    """Text of one top-level payload field (a number as its digits); null unless an object."""
-    return F.when(F.col(kind) == F.lit(KIND_OBJECT), F.get_json_object(F.col(payload), f"$.{field}"))
+    """Text of one top-level payload field (a number as it is written); null unless an object."""
+    return F.when(F.col(kind) == F.lit(KIND_OBJECT), F.get_json_object(quote_decimals(F.col(payload)), f"$.{field}"))
 
 
 def source_record_id(payload: str = "raw_payload", kind: str = "record_kind") -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.times import floor_div
-from civiclake.operators.dimensions import assign_surrogate_keys
 from civiclake.operators.marts import label, open_as_of
 
 _GRAINS = {"day": "day", "week": "week", "month": "month"}
@@ -132,25 +131,20 @@ def _timed_closed(fact: DataFrame) -> DataFrame:
 def resolution_time_percentiles(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of resolution hours per agency.
 
-    Ranks come from a per-agency numbering on range partitions, so an agency
-    holding a third of all rows is still spread over many tasks; the rank
-    ceil(p * n) is computed in integers and the two wanted rows are kept.
+    Requests are first counted per agency and hours value, so that the running
+    count behind the ranks passes over distinct values, not over requests.
     """
-    rows = _timed_closed(fact).select(label("agency_code").alias("agency_code"), "resolution_time_hours", "record_hash")
-    ranked = assign_surrogate_keys(
-        rows,
-        [F.col("resolution_time_hours").asc(), F.col("record_hash").asc()],
-        "_rank",
-        partition_by=("agency_code",),
-        total="_n",
-    )
-    p50 = floor_div(F.col("_n") + 1, 2)
-    p90 = floor_div(F.col("_n") * 9 + 9, 10)
-    picked = ranked.filter((F.col("_rank") == p50) | (F.col("_rank") == p90))
-    return picked.groupBy("agency_code").agg(
-        F.first("_n").cast("long").alias("timed_requests"),
-        F.max(F.when(F.col("_rank") == p50, F.col("resolution_time_hours"))).alias("p50_hours"),
-        F.max(F.when(F.col("_rank") == p90, F.col("resolution_time_hours"))).alias("p90_hours"),
+    counts = _timed_closed(fact).groupBy(label("agency_code").alias("agency_code"), "resolution_time_hours").agg(F.count("*").alias("_rows"))
+    agency = Window.partitionBy("agency_code")
+    ranked = counts.withColumns({"_n": F.sum("_rows").over(agency), "_upto": F.sum("_rows").over(agency.orderBy("resolution_time_hours"))})
+
+    def at_rank(rank) -> Column:
+        return F.min(F.when(F.col("_upto") >= rank, F.col("resolution_time_hours")))
+
+    return ranked.groupBy("agency_code").agg(
+        F.first("_n").alias("timed_requests"),
+        at_rank(floor_div(F.col("_n") + 1, 2)).alias("p50_hours"),
+        at_rank(floor_div(F.col("_n") * 9 + 9, 10)).alias("p90_hours"),
     )
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.jsontext import top_level_kinds
 from civiclake.functions.text import trim_unicode
+from civiclake.functions.times import floor_div
+from civiclake.operators.bronze import payload_field
 from civiclake.settings import EXPECTED_BOROUGHS
 
 REPORT_COLUMNS = ("check", "observed", "expected", "passed")
@@ -24,9 +26,9 @@ class QualityGateError(ValueError):
     """A gate found failing checks."""
 
 
-def raise_on_failure(report: DataFrame, gate: str) -> None:
-    """Raise when any row of a (small, fixed-size) gate report did not pass."""
-    failed = [r for r in report.collect() if not r["passed"]]
+def raise_on_failure(report: list[Row], gate: str) -> None:
+    """Raise when any row of a collected gate report did not pass."""
+    failed = [r for r in report if not r["passed"]]
     if failed:
         detail = ", ".join(f"{r['check']}={r['observed']} (expected {r['expected']})" for r in failed)
         raise QualityGateError(f"{gate} failed: {detail}")
@@ -171,9 +173,8 @@ def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     )
     rows = F.coalesce(F.col("rows"), F.lit(0))
     dup = F.coalesce(F.col("duplicate_row_count"), F.lit(0))
-    ratio = F.when(rows > 0, F.round(dup.cast("decimal(38,0)") / rows.cast("decimal(38,0)"), 4).cast("double")).otherwise(
-        F.lit(0.0)
-    )
+    halves = floor_div(dup * 20_000 + rows, F.greatest(rows, F.lit(1)) * 2)  # half-up in integers
+    ratio = F.when(rows > 0, halves.cast("double") / 10_000).otherwise(F.lit(0.0))
     return one.select(
         F.lit(key).alias("key_field"),
         F.coalesce("duplicate_key_count", F.lit(0)).cast("long").alias("duplicate_key_count"),
@@ -294,7 +295,7 @@ def missing_in_silver(raw_bronze: DataFrame, silver: DataFrame, limit: int = 50)
     ids = silver.select(F.col("request_id").alias("source_record_id")).filter(F.col("source_record_id").isNotNull())
     absent = per_key.join(ids, "source_record_id", "left_anti")
     first = absent.orderBy("source_record_id", "ingest_date").limit(limit)
-    expanded = first.select("source_record_id", "ingest_date", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"))
+    expanded = first.select("source_record_id", "ingest_date", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(limit)))).alias("_i"))
     return expanded.orderBy("source_record_id", "ingest_date").limit(limit).drop("_i")
 
 
@@ -530,3 +531,23 @@ def dimension_key_uniqueness(dims: dict[str, tuple[DataFrame, tuple[str, ...]]])
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silver_exceptions(silver: DataFrame, raw_bronze: DataFrame) -> DataFrame:
+    """One row per silver row and gate check that it fails, for repair.
+
+    ``source_value`` is the field behind the check as the source wrote it;
+    ``file_paths`` lists every file that delivered the record.
+    """
+    checks = {
+        "missing_request_id": (F.col("request_id").isNull(), "unique_key"),
+        "missing_created_at": (F.col("created_at").isNull(), "created_date"),
+        "unexpected_borough": (F.col("borough").isNotNull() & ~F.col("borough").isin(*EXPECTED_BOROUGHS), "borough"),
+    }
+    failed = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, (bad, _) in checks.items()]), lambda c: c.isNotNull())
+    rows = silver.select("record_hash", "request_id", F.explode(failed).alias("check"))
+    delivered = raw_bronze.join(rows.select("record_hash").distinct(), "record_hash", "left_semi").groupBy("record_hash").agg(
+        F.any_value("raw_payload").alias("raw_payload"), F.any_value("record_kind").alias("record_kind"), F.array_sort(F.collect_set("file_path")).alias("file_paths")
+    )
+    value = F.coalesce(*[F.when(F.col("check") == name, payload_field(field)) for name, (_, field) in checks.items()])
+    return rows.join(delivered, "record_hash", "left").select("record_hash", "check", "request_id", value.alias("source_value"), "file_paths")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import schemas
-from civiclake.functions.jsontext import KIND_MALFORMED, KIND_NOT_OBJECT, KIND_OBJECT, json_kind
+from civiclake.functions.jsontext import KIND_MALFORMED, KIND_NOT_OBJECT, KIND_OBJECT, json_kind, quote_decimals
 from civiclake.functions.text import clean_text, normalize_borough, trim_unicode
-from civiclake.functions.times import hundredths_from_seconds, parse_utc_time
+from civiclake.functions.times import floor_div, hundredths_from_seconds, parse_utc_time
 from civiclake.settings import CLOSED_STATUSES
 
 # A decimal number as coordinates are written: optional sign, digits with an
@@ -35,7 +35,7 @@ def parse_payload(bronze: DataFrame) -> DataFrame:
         kinded = bronze.withColumn("record_kind", F.when(F.col("raw_payload").isNotNull(), payload_kind()))
     parsed = kinded.withColumn(
         "_src",
-        F.when(F.col("record_kind") == F.lit(KIND_OBJECT), F.from_json(F.col("raw_payload"), schemas.SOURCE_RECORD)),
+        F.when(F.col("record_kind") == F.lit(KIND_OBJECT), F.from_json(quote_decimals(F.col("raw_payload")), schemas.SOURCE_RECORD)),
     )
     fields = [clean_text(F.col(f"_src.{name}")).alias(f"f_{name}") for name in schemas.SOURCE_FIELDS]
     out = parsed.select(*[F.col(c) for c in kinded.columns], *fields)
@@ -88,8 +88,8 @@ def is_closed_expr(closed_at: Column, status: Column) -> Column:
 
 
 def resolution_hours_expr(created_at: Column, closed_at: Column) -> Column:
-    """Hours from creation to closure, half-up to hundredths; null when unknown or negative."""
-    seconds = F.unix_seconds(closed_at) - F.unix_seconds(created_at)
+    """Hours from creation to closure, whole seconds half-up to hundredths; null when unknown or negative."""
+    seconds = floor_div(F.greatest(F.unix_micros(closed_at) - F.unix_micros(created_at), F.lit(0)), 1_000_000)
     return F.when(
         created_at.isNotNull() & closed_at.isNotNull() & (closed_at >= created_at),
         hundredths_from_seconds(seconds).cast("double") / F.lit(100.0),

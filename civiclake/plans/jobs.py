@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake import schemas
-from civiclake.functions.jsontext import KIND_OBJECT
+from civiclake.functions.jsontext import KIND_OBJECT, split_json_array
 from civiclake.operators import bronze as B
 from civiclake.operators import quality as Q
 from civiclake.operators import silver as S
@@ -23,7 +23,8 @@ from civiclake.settings import DEFAULT_CLOCK, LANDING_PREFIX, RunClock, utc
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
 from civiclake.sources.layers import CURSOR_TABLE, LayerStore
-from civiclake.sources.tables import read_source, spread
+from civiclake.sources.paged_api import read_paged_api
+from civiclake.sources.tables import read_source
 from civiclake.sources.workspace import checkpoint_root, new_run_folder
 
 LOG = logging.getLogger("civiclake.jobs")
@@ -44,8 +45,8 @@ def _store(spark: SparkSession, label: str) -> LayerStore:
 
 
 def seed_cursor_state(store: LayerStore, cursor_log: DataFrame) -> None:
-    """Load an existing cursor history into the state table (the state a job starts from)."""
-    store.append(schemas.conform(cursor_log, schemas.CURSOR_STATE), CURSOR_TABLE)
+    """Make an existing cursor history the state table (the state a job starts from)."""
+    store.overwrite(schemas.conform(cursor_log, schemas.CURSOR_STATE), CURSOR_TABLE)
 
 
 # -- ingest ------------------------------------------------------------------------------
@@ -55,7 +56,7 @@ def append_landed(store: LayerStore, lines: DataFrame, ingest_ts: _dt.datetime)
     """Append landed lines to raw bronze with one ingest time; write nothing for zero lines."""
     if lines.isEmpty():
         return 0
-    return store.append(B.bronze_columns(B.ingest_landed_records(spread(lines), ingest_ts)), RAW)
+    return store.append(B.bronze_columns(B.ingest_landed_records(lines, ingest_ts)), RAW)
 
 
 def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime) -> dict:
@@ -81,10 +82,7 @@ def ingest_api(store: LayerStore, api_pages: DataFrame, ingest_ts: _dt.datetime)
     written = store.append(B.bronze_columns(rows), RAW)
     advanced = None
     if written:
-        kept_values = store.read(RAW).filter(F.col("source_system") == F.lit("open_data_api")).select(
-            F.get_json_object("raw_payload", "$.created_date").alias("value")
-        )
-        state = CUR.next_cursor(kept_values, current, ingest_ts).collect()
+        state = CUR.next_cursor(fp.select(F.col("created_text").alias("value")), current, ingest_ts).collect()
         if state:
             store.append(store.spark.createDataFrame(state, schemas.CURSOR_STATE), CURSOR_TABLE)
             advanced = state[0]["value"]
@@ -253,17 +251,22 @@ def refresh(
     root: str | None = None,
     clock: RunClock = DEFAULT_CLOCK,
     enforce_gates: bool = True,
+    register: bool = False,
+    file_format: str = "parquet",
 ) -> tuple[DataFrame, dict]:
     """Ingest both sources, rebuild every layer from bronze, gate silver before gold, validate last.
 
     Returns (row counts per written table, gate reports as collected rows).
     With ``enforce_gates`` a failing silver gate stops before gold and a
-    failing final gate raises, both after their report is kept.
+    failing final gate raises, both after their report is kept.  ``register``
+    makes every written table known to the session catalog under its name.
     """
     use_utc(spark)
-    store = LayerStore(spark, root or new_run_folder(spark, "refresh"))
+    store = LayerStore(spark, root or new_run_folder(spark, "refresh"), file_format, register)
     seed_cursor_state(store, read_source(spark, data_dir, "cursor_log"))
     counts: dict[str, int] = {}
+    if store.exists(RAW):  # a repeated refresh of one root starts from empty bronze
+        store.overwrite(spark.createDataFrame([], schemas.BRONZE), RAW)
     counts[RAW] = append_landed(store, read_source(spark, data_dir, "request_records"), clock.ingest_ts)
     counts[RAW] += ingest_api(store, read_source(spark, data_dir, "api_pages"), clock.ingest_ts)["rows"]
     counts[DEDUP] = rebuild_dedup(store)["rows_out"]
@@ -273,7 +276,7 @@ def refresh(
     reports["silver"] = silver_report.collect()
     LOG.info("silver gate: %s", [(r["check"], r["observed"], r["passed"]) for r in reports["silver"]])
     if enforce_gates:
-        Q.raise_on_failure(silver_report, "silver gate")
+        Q.raise_on_failure(reports["silver"], "silver gate")
 
     lh = Lakehouse(spark, data_dir, clock, stage=False)
     lh.silver = store.read(SILVER)
@@ -318,8 +321,8 @@ def refresh(
     reports["bronze"] = bronze_report.collect()
     reports["gold"] = gold_report.collect()
     if enforce_gates:
-        Q.raise_on_failure(bronze_report, "bronze gate")
-        Q.raise_on_failure(gold_report, "gold gate")
+        Q.raise_on_failure(reports["bronze"], "bronze gate")
+        Q.raise_on_failure(reports["gold"], "gold gate")
     ordered = [t for t in schemas.LAYER_TABLES if t in counts]
     table = spark.createDataFrame([(t, int(counts[t])) for t in ordered], "table_name string, row_count bigint")
     return table, reports
@@ -329,3 +332,64 @@ def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end refresh in report mode: gates are computed and kept, and do not stop the run."""
     table, _ = refresh(spark, data_dir, enforce_gates=False)
     return table
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh into registered tables and describe each one, read back by its name.
+
+    If the names are registered already, their place is refreshed again.
+    """
+    registered = LayerStore(spark, "").registered_location(RAW)
+    root = registered.removesuffix("/" + RAW.replace(".", "/")) if registered else None
+    counts, _ = refresh(spark, data_dir, root, enforce_gates=False, register=True)
+    found = None
+    for row in counts.collect():
+        table = spark.table(row["table_name"])
+        names = F.array(*[F.lit(c) for c in sorted(table.columns)])
+        one = table.agg(F.count("*").alias("row_count")).select(F.lit(row["table_name"]).alias("table_name"), "row_count", names.alias("column_names"))
+        found = one if found is None else found.unionByName(one)
+    return found
+
+
+# -- the live endpoint ------------------------------------------------------------------------
+
+
+def fetch_endpoint(spark: SparkSession, url: str, since: str | None = None, page_size: int = 1000, pages_at_once: int = 32, fetcher: str = "http") -> DataFrame:
+    """Every record that the endpoint serves from ``since`` on: page_offset, record, pulled_at.
+
+    Pages are fetched in waves of parallel tasks and stored once; the last wave
+    is the one with a short or empty page.  An answer that is not a list raises.
+    """
+    folder, first = new_run_folder(spark, "endpoint-pages"), 0
+    while True:
+        wave = f"{folder}/wave={first:09d}"
+        fetched = read_paged_api(spark, url, page_size, pages_at_once, since=since, fetcher=fetcher, first_page=first)
+        fetched.withColumn("records", split_json_array("body")).write.parquet(wave)
+        last_try = Window.partitionBy("page_offset").orderBy(F.desc("fetched_at"))
+        pages = spark.read.parquet(wave).withColumn("_try", F.row_number().over(last_try)).where("_try = 1")
+        sizes = {r["page_offset"]: r["n"] for r in pages.select("page_offset", F.size("records").alias("n")).collect()}
+        for offset in sorted(sizes):
+            if sizes[offset] is None or sizes[offset] < 0:
+                raise ValueError(f"the answer at offset {offset} is not a list")
+            if sizes[offset] < page_size:
+                stored = spark.read.parquet(f"{folder}/wave=*").withColumn("_try", F.row_number().over(last_try)).where(f"_try = 1 AND page_offset <= {offset}")
+                return stored.select("page_offset", F.explode("records").alias("record"), F.col("fetched_at").alias("pulled_at"))
+        first += pages_at_once
+
+
+def ingest_endpoint(store: LayerStore, url: str, ingest_ts: _dt.datetime, since: str | None = None, page_size: int = 1000, fetcher: str = "http") -> dict:
+    """Ingest from a live endpoint: from the stored cursor, or from ``since`` if it is given.
+
+    The cursor is advanced only after the records are in bronze, and never
+    moves back.  Without records, nothing is written.
+    """
+    current = CUR.read_cursor_value(store.read(CURSOR_TABLE)) if store.exists(CURSOR_TABLE) else None
+    fetched = fetch_endpoint(store.spark, url, since or current, page_size, fetcher=fetcher)
+    rows = B.fingerprint(fetched.select("record", F.lit("live").alias("run_id"), F.lit(ingest_ts).cast("timestamp").alias("pulled_at")), "record")
+    if fetched.isEmpty():
+        return {"rows": 0, "cursor_before": current, "cursor_after": current}
+    written = store.append(B.bronze_columns(B.ingest_api_records_from(rows, ingest_ts)), RAW)
+    state = CUR.next_cursor(rows.select(B.payload_field("created_date").alias("value")), current, ingest_ts).collect()
+    if state:
+        store.append(store.spark.createDataFrame(state, schemas.CURSOR_STATE), CURSOR_TABLE)
+    return {"rows": written, "cursor_before": current, "cursor_after": state[0]["value"] if state else current}

@@ -10,9 +10,6 @@ one-row extraction cursor, which the API ingest needs as a filter literal.
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import os
 from collections.abc import Callable
 from functools import cached_property
 
@@ -32,26 +29,8 @@ from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
 from civiclake import schemas
 from civiclake.sources.layers import LayerStore
-from civiclake.sources.tables import SOURCE_TABLES, read_source, source_path, spread
-from civiclake.sources.workspace import checkpoint_root, path_exists, snapshot_fingerprint
-
-#: Bumped whenever the stored layout of a staged layer changes.
-LAYOUT_VERSION = 2
-
-
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this library's source, so stored layers never outlive the code that built them."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(name.encode("utf-8"))
-                    digest.update(handle.read())
-    return digest.hexdigest()
-
+from civiclake.sources.tables import read_source
+from civiclake.sources.workspace import new_run_folder
 
 def use_utc(spark: SparkSession) -> None:
     """Dates and hours are UTC; pin the session zone so date parts never shift."""
@@ -68,52 +47,33 @@ class Lakehouse:
         clock: RunClock = DEFAULT_CLOCK,
         stage: bool = True,
     ):
-        """``stage``: write raw bronze and deduplicated bronze as Parquet, and silver,
-        the reference tables, dimensions, fact and marts as declared tables,
-        under the checkpoint root the first time they are needed, and read them
-        back, so every later branch starts from stored columns.  The folder is
-        keyed by a fingerprint of the source tables (path, bytes, modification
-        time), the run clock, the library code and the Spark application, so
-        every query of one application over the same snapshot reads the same
-        stored layers, as reports read the lakehouse's tables.
+        """``stage``: store each layer the first time it is needed, in a folder of this
+        instance alone, and read it back, so that later branches start from stored
+        columns.  Another instance builds its own layers from the raw tables.  The
+        folder goes when the application ends.
         """
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.clock = clock
-        self._stage_dir = self._snapshot_folder() if stage else None
-        self.store = LayerStore(spark, self._stage_dir) if stage else None
+        self.store = LayerStore(spark, new_run_folder(spark, "lakehouse")) if stage else None
         #: Gate reports computed while building, by gate name.
         self.gate_reports: dict[str, list] = {}
 
-    def _snapshot_folder(self) -> str:
-        paths = [source_path(self.data_dir, name) for name in SOURCE_TABLES]
-        # The application id keeps concurrent applications from writing the same folder.
-        app = self.spark.sparkContext.applicationId
-        key = repr((snapshot_fingerprint(self.spark, paths), self.clock, LAYOUT_VERSION, code_digest(), app))
-        digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:24]
-        return f"{checkpoint_root(self.spark)}/lakehouse-{digest}"
-
     def _staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored layer ``name`` if this snapshot has it; otherwise build, store and read it.
-
-        ``build`` runs only when the layer is missing, so nothing upstream of a
-        stored layer is planned or computed again.
-        """
-        if self._stage_dir is None:
+        """An intermediate layer, stored and read back."""
+        if self.store is None:
             return build()
-        path = f"{self._stage_dir}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(path)
+        path = f"{self.store.root}/{name}"
+        build().write.parquet(path)
         return self.spark.read.parquet(path)
 
     def _table(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A declared layer table of this snapshot: written once through the checked
-        writer (declared schema and partitioning), then read in declared column order."""
+        """A declared layer table: written through the checked writer (declared schema
+        and partitioning), then read in declared column order."""
         if self.store is None:
             return build()
-        if not path_exists(self.spark, f"{self.store.path(table)}/_SUCCESS"):
-            self.store.overwrite(build(), table)
+        self.store.overwrite(build(), table)
         schema, _ = schemas.LAYER_TABLES[table]
         return schemas.conform(self.store.read(table), schema)
 
@@ -136,7 +96,7 @@ class Lakehouse:
 
     @cached_property
     def request_records(self) -> DataFrame:
-        return spread(self.source("request_records"))
+        return self.source("request_records")
 
     @cached_property
     def api_pages(self) -> DataFrame:
@@ -198,7 +158,8 @@ class Lakehouse:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return S.latest_versions(self.parsed)
+        """Latest version of each request, from raw bronze: equal payloads meet in the same group."""
+        return S.latest_versions(S.parse_payload(self.raw_bronze))
 
     @cached_property
     def flagged(self) -> DataFrame:

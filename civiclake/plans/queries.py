@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake import schemas
 from civiclake.operators import audit as A
 from civiclake.operators import bronze as B
 from civiclake.operators import history as H
@@ -23,7 +24,10 @@ from civiclake.operators import silver as S
 from civiclake.plans.lakehouse import Lakehouse
 from civiclake.sources import api as API
 from civiclake.sources import cursor as CUR
+from civiclake.sources.landing import records_of_files
+from civiclake.sources.layers import CURSOR_TABLE
 from civiclake.sources.tables import read_source
+from civiclake.sources.workspace import new_run_folder
 
 #: Report period of the weekly volume query.
 PERIOD_START = _dt.date(2024, 2, 1)
@@ -66,8 +70,20 @@ def borough_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated bronze rows whose payload is not a JSON object, with the reason."""
-    return S.quarantine_bad_records(_lh(spark, data_dir).dedup_bronze)
+    """Deduplicated bronze rows whose payload is not a JSON object, stored in a side table."""
+    return store_quarantine(_lh(spark, data_dir).dedup_bronze)
+
+
+def store_quarantine(dedup_bronze: DataFrame, strict: bool = False) -> DataFrame:
+    """Write the rows that silver cannot parse to a table of their own and read it back.
+
+    They stay in silver with null fields.  ``strict`` raises instead if there are any.
+    """
+    if strict:
+        S.require_objects(dedup_bronze)
+    spark, path = dedup_bronze.sparkSession, f"{new_run_folder(dedup_bronze.sparkSession, 'quarantine')}/records"
+    S.quarantine_bad_records(dedup_bronze).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,10 +324,12 @@ def current_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cursor value an API ingest would store next; it never moves back."""
+    """The cursor value that an API ingest stores next, appended to the cursor state and read back."""
     lh = _lh(spark, data_dir)
     kept = lh.api_kept.select(F.col("created_text").alias("value"))
-    return CUR.next_cursor(kept, lh.cursor_value, lh.clock.ingest_ts)
+    state = CUR.next_cursor(kept, lh.cursor_value, lh.clock.ingest_ts)
+    lh.store.append(schemas.conform(state, schemas.CURSOR_STATE), CURSOR_TABLE)
+    return lh.store.read(CURSOR_TABLE)
 
 
 def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,3 +540,20 @@ def gate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = validate_silver(spark, data_dir).select(F.lit("silver").alias("gate"), "*")
     gold = validate_gold(spark, data_dir).select(F.lit("gold").alias("gate"), "*")
     return bronze.unionByName(silver).unionByName(gold)
+
+
+def silver_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows that fail a silver gate check, with the source value and the files that delivered them."""
+    lh = _lh(spark, data_dir)
+    return Q.silver_exceptions(lh.silver, lh.raw_bronze)
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation windows whose extracts are missing or incomplete, as ranges to replay."""
+    return A.backfill_plan(read_source(spark, data_dir, "request_records"), read_source(spark, data_dir, "ingest_batches"))
+
+
+def landed_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the whole landed files, arrays or JSON lines, as a bronze payload with its file's path."""
+    files = read_source(spark, data_dir, "landed_files").select("file_path", F.col("content").alias("value"))
+    return B.fingerprint(records_of_files(files), "record").select("file_path", "raw_payload", "record_hash")

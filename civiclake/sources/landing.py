@@ -1,18 +1,25 @@
 """The landing zone: API extracts stored unchanged as JSON-lines files, one per run.
 
-Files live under ``<root>/ingest_date=<date>/batch_id=<run id>/``; each run is
-written by one task, in page then array order, so a file holds exactly one
-run's records and its line numbers are its order.  Reading a file back needs
-no parsing: each line is one record's text.
+Files live under ``<root>/ingest_date=<date>/batch_<run id>.json``; each run is
+written by one task, in page then array order, and its file is then named after
+the run, so a file holds exactly one run's records and its line numbers are its
+order.  Reading a file back needs no parsing: each line is one record's text.
+Line breaks between a record's keys are only spacing and are written as spaces.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.sources import api as API
 
+LOG = logging.getLogger("civiclake.landing")
+#: Most rejected files that one warning names.
+REPORTED_FILES = 100
+
 
 def land_api_runs(api_pages: DataFrame, root: str) -> int:
     """Write the records of every accepted run (all walked pages were lists) as JSON lines.
@@ -24,12 +31,26 @@ def land_api_runs(api_pages: DataFrame, root: str) -> int:
     dated = outcomes.select("run_id", F.to_date("first_fetched_at").alias("ingest_date"))
     records = API.api_records(api_pages).join(dated, "run_id")
     lines = (
-        records.select("ingest_date", F.col("run_id").alias("batch_id"), "line_number", F.col("record").alias("value"))
+        records.select("ingest_date", F.col("run_id").alias("batch_id"), "line_number", F.regexp_replace("record", r"[\r\n]", " ").alias("value"))
         .repartition("batch_id")
         .sortWithinPartitions("ingest_date", "batch_id", "line_number")
     )
     lines.drop("line_number").write.mode("errorifexists").partitionBy("ingest_date", "batch_id").text(root)
-    return dated.count()
+    return _name_files_after_runs(api_pages.sparkSession, root)
+
+
+def _name_files_after_runs(spark: SparkSession, root: str) -> int:
+    """Move each run's one part file up to ``batch_<run id>.json``; returns the number of runs."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = list(files.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/ingest_date=*/batch_id=*/part-*")))
+    for part in parts:
+        folder = part.getPath().getParent()
+        run = folder.getName().removeprefix("batch_id=")
+        files.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"batch_{run}.json"))
+        files.delete(folder, True)
+    return len(parts)
 
 
 def _has_data_files(spark: SparkSession, root: str) -> bool:
@@ -40,7 +61,7 @@ def _has_data_files(spark: SparkSession, root: str) -> bool:
         return False
     files = fs.listFiles(path, True)
     while files.hasNext():
-        if files.next().getPath().getName().startswith("part-"):
+        if files.next().getPath().getName().startswith("batch_"):
             return True
     return False
 
@@ -53,31 +74,41 @@ def read_landed_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """
     if not _has_data_files(spark, root):
         return spark.createDataFrame([], "file_path string, line_number int, record string")
-    files = spark.read.schema("value string, ingest_date string, batch_id string").text(root, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    name = F.regexp_extract(F.url_decode("_metadata.file_path"), r"(ingest_date=[^/]*/batch_[^/]*)$", 1)
     lines = files.select(
-        "ingest_date",
-        "batch_id",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "record"),
+        F.concat(F.lit(f"{prefix}/"), name).alias("file_path"), F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "record")
     )
-    path = F.concat(
-        F.lit(f"{prefix}/ingest_date="), F.col("ingest_date"), F.lit("/batch_"), F.col("batch_id"), F.lit(".json")
-    )
-    return lines.select(path.alias("file_path"), (F.col("pos") + 1).cast("int").alias("line_number"), "record")
+    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")
 
 
-def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Landed extract files as one row per record: (file_path, line_number, record).
+def records_of_files(files: DataFrame) -> DataFrame:
+    """The records of whole extract files (file_path, value): file_path, line_number, record.
 
-    A file holding one JSON array gives one row per element (its exact text);
-    any other file is read as JSON lines, one row per non-empty line.  Files
-    are read whole, so each stays in one task; a blank path is an error.
+    A file whose first non-blank character is ``[`` is one JSON array, and gives
+    one row per element (its exact text); if it is not valid, it is rejected
+    with a warning and gives no rows.  Any other file is read as JSON lines, one
+    row per non-blank line.  A leading byte-order mark is ignored.
     """
     from civiclake.functions.jsontext import split_json_array
 
+    text = F.regexp_replace("value", "^\ufeff", "")
+    is_array = text.rlike(r"^\s*\[")
+    lines = F.filter(F.transform(F.split(text, "\r?\n"), lambda s: F.regexp_replace(s, r"^\s+|\s+$", "")), lambda s: s != F.lit(""))
+    read = files.select("file_path", is_array.alias("is_array"), split_json_array(F.when(is_array, text)).alias("elements"), lines.alias("lines"))
+    rejected = [r["file_path"] for r in read.where("is_array AND elements IS NULL").select("file_path").limit(REPORTED_FILES).collect()]
+    if rejected:
+        LOG.warning("landed files rejected (not one valid JSON array): %s", ", ".join(sorted(rejected)))
+    found = F.when(F.col("is_array"), F.coalesce("elements", F.array().cast("array<string>"))).otherwise(F.col("lines"))
+    records = read.select("file_path", F.posexplode(found).alias("pos", "record"))
+    return records.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")
+
+
+def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed extract files under ``path`` as one row per record; see :func:`records_of_files`.
+
+    Files are read whole, so each stays in one task; a blank path is an error.
+    """
     if not path or not path.strip():
         raise ValueError("a landing path is required")
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
-    elements = split_json_array(F.col("value"))
-    lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != F.lit(""))
-    records = files.select("file_path", F.posexplode(F.coalesce(elements, lines)).alias("pos", "record"))
-    return records.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")
+    return records_of_files(spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value"))

@@ -59,13 +59,14 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str]:
 def file_fetch(url: str, timeout: float) -> tuple[int, str]:
     """Serve a page from saved responses: ``<folder>/<offset>.json`` for a ``file://<folder>`` base.
 
-    Used to replay stored API dumps; a missing file answers 404.
+    Used to replay stored API dumps; past the last
+    saved page, the answer is an empty list.
     """
     parsed = urllib.parse.urlparse(url)
     offset = urllib.parse.parse_qs(parsed.query)["$offset"][0]
     path = os.path.join(parsed.path, f"{offset}.json")
     if not os.path.exists(path):
-        return 404, '{"message": "no such page"}'
+        return 200, "[]"
     with open(path, encoding="utf-8") as handle:
         return 200, handle.read()
 
@@ -78,7 +79,8 @@ class _PageReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        return [InputPartition(k) for k in range(int(self.options["max_pages"]))]
+        first = int(self.options.get("first_page", "0"))
+        return [InputPartition(first + k) for k in range(int(self.options["max_pages"]))]
 
     def read(self, partition):
         o = self.options
@@ -122,8 +124,9 @@ def read_paged_api(
     timeout: float = 30,
     fetcher: str = "http",
     run_id: str | None = None,
+    first_page: int = 0,
 ) -> DataFrame:
-    """Fetch up to ``max_pages`` pages in parallel; rows in the stored-page shape.
+    """Fetch up to ``max_pages`` pages from ``first_page`` on in parallel; rows in the stored-page shape.
 
     The default order adds ``unique_key`` so pages do not overlap on equal
     creation times.  A page size or page cap below 1 is an error.
@@ -141,6 +144,7 @@ def read_paged_api(
         .option("timeout", str(timeout))
         .option("fetcher", fetcher)
         .option("run_id", run_id or str(uuid.uuid4()))
+        .option("first_page", str(first_page))
     )
     if field:
         reader = reader.option("field", field)

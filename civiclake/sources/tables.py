@@ -14,16 +14,3 @@ def source_path(data_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw source table; filters and projections reach the Parquet reader."""
     return spark.read.parquet(source_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores when it arrives in fewer partitions.
-
-    Large inputs already come in many file splits and are left alone, so this
-    never adds a shuffle at scale; it only keeps a one-file table from running
-    its per-record work in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -30,9 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's outputs.
+    """A path under the checkpoint root that does not exist yet, for one run's outputs.
 
-    It lasts as long as the Spark application: the file system removes it when
+    What is written there lasts as long as the Spark application: the file system removes it when
     the driver's JVM ends.
     """
     folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -40,32 +40,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
-    return folder
+    return f"{folder}/run"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster's file system."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on the cluster's file system is a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def snapshot_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(path, total bytes, latest modification time) of each input path, from the file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            out.append((path, -1, -1))
-            continue
-        files = fs.listFiles(hpath, True)
-        size, mtime = 0, 0
-        while files.hasNext():
-            status = files.next()
-            size += status.getLen()
-            mtime = max(mtime, status.getModificationTime())
-        out.append((str(fs.makeQualified(hpath)), size, mtime))
-    return out
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from civiclake import schemas
 from civiclake.operators import bronze as B
 from civiclake.settings import SOURCE_LANDED
+from civiclake.sources.workspace import is_folder
 
 LANDED_LINE = T.StructType(
     [
@@ -53,14 +54,13 @@ def run_landed_stream(
 ) -> int:
     """Process every landed file not yet committed, then stop; returns the batches run.
 
-    ``source_path`` is a folder of landed Parquet files, or one ``.parquet``
-    file, which is watched through its folder with a file-name filter.
+    ``source_path`` is a folder of landed Parquet files, or one file, which is watched through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(LANDED_LINE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, name = source_path.rstrip("/").rpartition("/")
-    lines = reader.option("pathGlobFilter", name).load(folder) if name.endswith(".parquet") else reader.load(source_path)
+    lines = reader.load(source_path) if is_folder(spark, source_path) else reader.option("pathGlobFilter", name).load(folder)
     query = (
         landed_bronze_stream(lines)
         .writeStream.format("parquet")
