@@ -158,7 +158,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     Two documents are linked when the Jaccard index of their shingle sets is at
     least ``percent``; a component is named after its smallest doc_id.  Null
     and empty texts have no shingles and are linked with nothing.  Repeated
-    rows get equal results; rows without a doc_id have no component.
+    rows get equal results; rows without a doc_id have no component.  An empty
+    table gives an empty result.
     """
     signed = stage(sign_documents(docs, words), "shingle-signatures")
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -185,7 +186,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     components = connected_components(dealt.mapInArrow(_link_groups(percent), "a long, b long"))
     named = sets.join(components.withColumnRenamed("node", "first"), "first", "left").select("print", F.coalesce("component", "first").alias("component_id"))
     joined = signed.join(named, "print", "left")
-    return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return joined.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,6 +186,16 @@ def _surroundings(text: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.concatenate([around, sides], axis=1)
 
 
+def _text_of_each(texts: pa.Table) -> tuple[dict[int, pa.Scalar], set[int]]:
+    """The text that stands for each doc_id, and the ids that name several texts; the smallest stands for those."""
+    found, several = {}, set()
+    for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text")):
+        if found.setdefault(doc_id, text) != text:
+            several.add(doc_id)
+            found[doc_id] = min(found[doc_id], text, key=lambda scalar: scalar.as_py())
+    return found, several
+
+
 def _attach(texts: pa.Table, marks: pa.Table) -> pa.Table:
     """Surroundings of the marked places of one part of the corpus, packed by bucket."""
     doc, place, bucket = (np.frombuffer(b"".join(marks.column(c).to_pylist()), k) for c, k in (("doc", "i8"), ("place", "u4"), ("bucket", "i4")))
@@ -194,10 +204,12 @@ def _attach(texts: pa.Table, marks: pa.Table) -> pa.Table:
     ids, begin = np.unique(doc, return_index=True)
     where = dict(zip(ids.tolist(), zip(begin.tolist(), [*begin[1:].tolist(), len(doc)])))
     around = np.zeros((len(doc), REACH + LENGTH + 2), np.uint8)
-    for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text")):
+    for doc_id, text in _text_of_each(texts)[0].items():
         if doc_id in where:
-            a, b = where.pop(doc_id)
-            around[a:b] = _surroundings(np.frombuffer(text.as_buffer(), np.uint8), place[a:b].astype(np.int64))
+            a, b = where[doc_id]
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            inside = place[a:b] < len(data)  # all, unless the doc_id names several texts
+            around[a:b][inside] = _surroundings(data, place[a:b][inside].astype(np.int64))
     packed = _pack(bucket, {"doc": doc, "place": place, "around": around}, "bucket")
     small = [pa.compress(b, "zstd", asbytes=True) for b in packed.column("around").to_pylist()]
     return pa.Table.from_batches([packed.set_column(3, "around", pa.array(small, pa.binary()))])
@@ -297,6 +309,8 @@ def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     order = np.argsort(doc, kind="stable")
     ids, begin = np.unique(doc[order], return_index=True)
     where = dict(zip(ids.tolist(), np.split(order, begin[1:]) if len(ids) else []))
+    for doc_id in _text_of_each(texts)[1]:
+        where.pop(doc_id, None)
     rows = []
     for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
         runs = merge_spans(start[where[doc_id]], end[where[doc_id]]) if doc_id in where else []
@@ -312,8 +326,10 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Every document without the strings that an earlier document has: row, n_bytes, n_removed, n_spans, kept.
 
     ``row`` is a struct of the document's other columns.  ``kept`` is the rest
-    of the text's UTF-8 bytes; a cut may fall inside a character.  A null text counts as empty.  A doc_id names one text: repeated
-    rows are equal and get equal results.  Rows without a doc_id are kept whole.
+    of the text's UTF-8 bytes; a cut may fall inside a character.  A null text
+    counts as empty.  Repeated rows get equal results.  Rows without a doc_id,
+    and those of a doc_id that names several texts, are kept whole.  An empty
+    table gives an empty result.
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = int(total // BUCKET_BYTES) + 1
