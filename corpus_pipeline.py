@@ -44,8 +44,8 @@ def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, data_dir: str)
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the source mixture reads it, at least once."""
     copies = mix_sources(docs).groupBy("doc_id").agg((F.max("epoch") + 1).alias("copies")).where("copies > 1")
-    planned = join_counted(docs, stage(copies, "repeats"), "doc_id")
-    return planned.withColumn("copies", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select(*docs.columns)
+    planned = join_counted(docs.select("doc_id", F.struct("*").alias("row")), stage(copies, "repeats"), "doc_id")
+    return planned.select("row", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
