@@ -1,9 +1,15 @@
+import functools
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from civiclake.plans import queries
+from civiclake.plans.lakehouse import Lakehouse
+
+_layers = functools.cache(Lakehouse)
+
 
 def data_root() -> str:
     """Folder holding the sample data folders (sf0.001, sf0.01, sf0.1, odd)."""
@@ -36,3 +42,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def shared_layers(monkeypatch):
+    """Build the layers of a data folder once for all queries that a test module asks of it."""
+    monkeypatch.setattr(queries, "_lh", _layers)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import brute
 from civiclake.plans.lakehouse import Lakehouse
 
+pytestmark = pytest.mark.usefixtures("shared_layers")
+
 
 def _micros(t):
     if t is None:

@@ -11,6 +11,8 @@ from civiclake.plans import queries
 from civiclake.plans.lakehouse import Lakehouse
 from tables import landed, record, write_tables
 
+pytestmark = pytest.mark.usefixtures("shared_layers")
+
 
 @pytest.fixture()
 def folder(tmp_path):
