@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.staging import stage
+from civiclake.llm.staging import join_counted, stage
 from civiclake.sources.tables import read_source
 
 #: Documents with fewer words fail outright.
@@ -134,9 +134,10 @@ def fit_groups(vectors: DataFrame) -> DataFrame:
     """MCD estimate of each (lang, pool): its centre and inverse covariance.
 
     ``vectors`` has lang, pool and the feature columns, and is read twice per
-    step.  Every group starts from its medians and interquartile ranges.
+    step.  Every group starts from its medians and interquartile ranges.  The
+    rows stay where they are: the groups' estimates come to them.
     """
-    keys = ("lang", "pool")
+    keys = ["lang", "pool"]
     size = len(FEATURES)
     quartiles = vectors.groupBy(*keys).agg(F.count("*").alias("n"), *[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES])
     spread = [F.pow((F.col(f)[2] - F.col(f)[0]) / 1.349, 2) + floor**2 for f, floor in zip(FEATURES, FLOORS)]
@@ -147,9 +148,9 @@ def fit_groups(vectors: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         model = stage(model, "outlier-model")
-        measured = vectors.join(model, [*keys]).withColumn("distance", _distance())
-        cut = measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE).alias("cut"))
-        core = measured.select(*keys, *FEATURES, "distance").join(cut, [*keys]).where(F.col("distance") <= F.col("cut"))
+        cut = join_counted(vectors, model, keys, "inner").groupBy(*keys).agg(F.percentile_approx(_distance(), CORE_SHARE).alias("cut"))
+        bounded = stage(model.join(cut, keys), "outlier-cuts")
+        core = join_counted(vectors, bounded, keys, "inner").where(_distance() <= F.col("cut"))
         products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i in range(size) for j in range(i, size)]
         moments = core.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*map(F.sum, FEATURES)).alias("sums"), F.array(*products).alias("products"))
         model = moments.mapInPandas(_invert, "lang string, pool string, centre array<double>, precision array<double>")
@@ -169,10 +170,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "base_failed": failed, "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "source": F.coalesce(F.col("source").cast("string"), F.lit(""))
     })
     large = rows.where(~F.col("base_failed")).groupBy("lang", "source").count().where(F.col("count") >= MIN_GROUP).select("lang", "source", F.lit(True).alias("large"))
-    pooled = rows.join(large, ["lang", "source"], "left").withColumn("pool", F.when(F.col("large"), F.concat(F.lit("="), "source")).otherwise(""))
+    pooled = join_counted(rows, stage(large, "large-sources"), ["lang", "source"]).withColumn("pool", F.when(F.col("large"), F.concat(F.lit("="), "source")).otherwise(""))
     pooled = stage(pooled.select("doc_id", "lang", "pool", *COUNTS, *FEATURES, "base_failed"), "text-vectors")
     model = fit_groups(pooled.where(~F.col("base_failed")).select("lang", "pool", *FEATURES))
-    judged = pooled.join(model, ["lang", "pool"], "left").withColumn("distance", _distance())
+    judged = join_counted(pooled, model, ["lang", "pool"]).withColumn("distance", _distance())
     return judged.select("doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"))
 
 

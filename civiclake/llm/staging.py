@@ -23,7 +23,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_ROWS = 500_000
 
 
-def join_counted(df: DataFrame, keys: DataFrame, on: str, how: str = "left") -> DataFrame:
+def join_counted(df: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join wide rows with a stored table of a few narrow columns.
 
     The table is counted first.  Up to ``BROADCAST_ROWS`` rows it is broadcast,
