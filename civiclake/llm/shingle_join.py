@@ -31,8 +31,8 @@ from civiclake.sources.tables import read_source
 WORDS, PERCENT = 3, 90
 #: Smallest hashes by which documents meet.  Two linked sets share none of them with a chance below (1 - PERCENT / 100) ** KEYS.
 KEYS = 8
-#: Larger groups are dealt into parts of this size, and every two parts meet.
-GROUP_PART = 20_000
+#: Groups with more documents or more shingles than this are dealt into parts, and every two parts meet.
+GROUP_PART, PART_SHINGLES = 20_000, 2_000_000
 #: Weight of a probe against a merge step when choosing how many lists are long.
 PROBE_COST = 0.01
 
@@ -163,12 +163,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     signed = stage(sign_documents(docs, words), "shingle-signatures")
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = stage(known.groupBy("print").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys")), "shingle-sets")
-    met = sets.select("first", F.explode("keys").alias("key"))
+    sets = stage(known.groupBy("print").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n")), "shingle-sets")
+    met = sets.select("first", "n", F.explode("keys").alias("key"))
     members = [F.bit_xor(F.xxhash64("first", F.lit(i))) for i in (1, 2)]
-    groups = met.groupBy("key").agg(F.count("*").alias("size"), members[0].alias("m1"), members[1].alias("m2")).where("size > 1")
+    parts = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES)).cast("int")
+    groups = met.groupBy("key").agg(F.count("*").alias("size"), parts.alias("parts"), members[0].alias("m1"), members[1].alias("m2")).where("size > 1")
     # near copies share most keys: of groups with the same members, one is enough
-    groups = groups.groupBy("size", "m1", "m2").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("size") / GROUP_PART).cast("int").alias("parts"))
+    groups = groups.groupBy("size", "parts", "m1", "m2").agg(F.min("key").alias("key")).select("key", "parts")
     places = met.join(groups, "key").withColumn("own", F.pmod(F.xxhash64("first"), "parts").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     places = places.select("first", "key", "own", other.alias("other"))

@@ -64,8 +64,10 @@ def test_equals_plain_version(spark, monkeypatch, words, percent):
     rows = made_up_corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert components(similar_documents(docs, words, percent)) == plain_components(rows, words, percent)
-    monkeypatch.setattr(shingle_join, "GROUP_PART", 3)  # groups in parts give the same result
-    assert components(similar_documents(docs, words, percent)) == plain_components(rows, words, percent)
+    for limit, size in (("GROUP_PART", 3), ("PART_SHINGLES", 60)):  # groups in parts give the same result
+        with monkeypatch.context() as patch:
+            patch.setattr(shingle_join, limit, size)
+            assert components(similar_documents(docs, words, percent)) == plain_components(rows, words, percent)
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
