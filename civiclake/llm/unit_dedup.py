@@ -21,12 +21,10 @@ from civiclake.sources.tables import read_source
 
 #: Each pattern matches one unit with the break that ends it.
 UNITS = {"line": re.compile(r"[^\n]*\n|[^\n]+"), "paragraph": re.compile(r".+?(?:\n\s*\n|\Z)", re.S)}
-#: Units whose normalised text is shorter stay: single words recur by chance.
-MIN_CHARS = 20
 
 
-def hash_units(docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per unit of at least ``min_chars`` characters: doc_id, start, end (characters of the text), digest."""
+def hash_units(docs: DataFrame, unit: str = "line", min_chars: int = 1) -> DataFrame:
+    """One row per unit of at least ``min_chars`` normalised characters: doc_id, start, end (characters of the text), digest."""
     pattern = UNITS[unit]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +63,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string()))
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, unit: str = "line", min_chars: int = 1) -> DataFrame:
     """Every document with its later copies of units removed: doc_id, text, removed.
 
     ``removed`` lists the cut spans in order, as character offsets into the
     original text; it is empty where nothing was cut.  A null text stays null.
+    Blank units always stay, and so do units whose normalised text is shorter
+    than ``min_chars``; by default every other unit counts, however short.
     Rows that share a doc_id and text are one document and are treated alike;
     rows without a doc_id are returned as they are.
     """

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from civiclake.llm.unit_dedup import MIN_CHARS, UNITS, deduplicated_lines, remove_repeated_units
+from civiclake.llm.unit_dedup import UNITS, deduplicated_lines, remove_repeated_units
 from civiclake.sources.tables import read_source
 
 
@@ -15,7 +15,7 @@ def plain_removal(rows: list[tuple[int, str | None]], unit: str = "line") -> dic
         rest, cuts = "", []
         for match in UNITS[unit].finditer(text or ""):
             normal = " ".join(match[0].lower().split())
-            if len(normal) >= MIN_CHARS and normal in seen:
+            if normal and normal in seen:
                 cuts.append(match.span())
             else:
                 rest += match[0]
@@ -45,6 +45,12 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert sorted(found, key=str) == [(1, line), (1, line), (2, ""), (None, line)]
 
 
+def test_short_lines_go_unless_a_least_length_is_asked(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nx\n"), (2, "menu\n\nx\nnew")], "doc_id long, text string")
+    assert removed(remove_repeated_units(docs))[2] == ("\nnew", [(0, 5), (6, 8)])
+    assert removed(remove_repeated_units(docs, min_chars=4))[2] == ("\nx\nnew", [(0, 5)])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_sample_corpus(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
