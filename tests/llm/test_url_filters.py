@@ -1,10 +1,11 @@
 """URL rules against a plain version, and templates learned from made-up sites."""
 
+import random
 import re
 
 import pytest
 
-from civiclake.llm.url_filters import RULES, judge_urls, url_verdicts
+from civiclake.llm.url_filters import RULES, judge_urls, url_verdicts, visible_text
 from civiclake.sources.tables import read_source
 
 
@@ -44,6 +45,24 @@ def test_templates_follow_their_labels(spark):
     assert found[90_001]["rule"] is None and found[90_001]["template"].startswith("/ads/*")
 
 
+def test_templates_without_rules_follow_their_pages(spark, tmp_path):
+    """Pages of made-up prose, and below /win/ made-up junk; no rule knows the host."""
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(120))
+    rows = [(i, f"http://site.org/news/{i}", f"<html lang='en'><p>{prose()}</p>") for i in range(200)]
+    rows += [(1000 + i, f"http://site.org/win/{i}", f"<html lang='en'><p>{re.sub('[aeiou]', '$', prose())}</p>") for i in range(30)]
+    rows += [(2000, "http://site.org/win/77", None), (2001, "http://site.org/news/77", None), (2000, "http://site.org/win/77", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    assert all(r["rule"] is None and r["verdict"] == ("block" if r["path"].startswith("/win/") else "allow") for r in found)
+
+
+def test_visible_text():
+    page = "<html lang=en><style>p{}</style><script>var t='</p>';</script><!-- <p>no --><p>a &amp; <b>b</b><br>1 < 2<p>c<script>open"
+    assert visible_text(page).split("\n") == ["", "a & b", "1 < 2", "c"]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_sample_pages(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
