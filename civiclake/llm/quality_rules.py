@@ -38,8 +38,10 @@ STEPS = 4
 MAX_DISTANCE = 30.0
 #: Sources with fewer documents of a language are estimated together with that language's other small sources.
 MIN_GROUP = 200
-#: Groups below this size are too small for an estimate; their documents pass.
+#: Groups below this size are too small for an estimate of their own; the one over all documents judges them.
 MIN_ESTIMATE = 40
+#: Pool of all documents of all languages; the other pools are empty or begin with "=".
+ALL = "*"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = ("f_length", "f_symbols", "f_lines", "f_repeats", "f_capitals", "f_marks")
@@ -131,17 +133,20 @@ def _invert(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_groups(vectors: DataFrame) -> DataFrame:
-    """MCD estimate of each (lang, pool): its centre and inverse covariance.
+    """MCD estimate of each (lang, pool) that is large enough, and of all rows together: centre and inverse covariance.
 
+    The estimate over all rows has an empty lang and the pool ``ALL``.
     ``vectors`` has lang, pool and the feature columns, and is read twice per
     step.  Every group starts from its medians and interquartile ranges.  The
     rows stay where they are: the groups' estimates come to them.
     """
     keys = ["lang", "pool"]
     size = len(FEATURES)
+    groups = F.array(F.struct("lang", "pool"), F.struct(F.lit("").alias("lang"), F.lit(ALL).alias("pool")))
+    vectors = vectors.select(F.explode(groups).alias("group"), *FEATURES).select("group.*", *FEATURES)
     quartiles = vectors.groupBy(*keys).agg(F.count("*").alias("n"), *[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES])
     spread = [F.pow((F.col(f)[2] - F.col(f)[0]) / 1.349, 2) + floor**2 for f, floor in zip(FEATURES, FLOORS)]
-    model = quartiles.where(F.col("n") >= MIN_ESTIMATE).select(
+    model = quartiles.where((F.col("n") >= MIN_ESTIMATE) | (F.col("pool") == ALL)).select(
         *keys,
         F.array(*[F.col(f)[1] for f in FEATURES]).alias("centre"),
         F.array(*[1 / spread[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size)]).alias("precision"),
@@ -162,6 +167,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Null or empty texts and texts under ``MIN_WORDS`` words fail.  Repeated
     rows are judged alike.  A null language or source is a group of its own.
+    Groups too small for an estimate are judged by the one over all documents.
     An empty table gives an empty result.
     """
     stats = stage(text_statistics(docs), "text-statistics")
@@ -173,7 +179,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     pooled = join_counted(rows, stage(large, "large-sources"), ["lang", "source"]).withColumn("pool", F.when(F.col("large"), F.concat(F.lit("="), "source")).otherwise(""))
     pooled = stage(pooled.select("doc_id", "lang", "pool", *COUNTS, *FEATURES, "base_failed"), "text-vectors")
     model = fit_groups(pooled.where(~F.col("base_failed")).select("lang", "pool", *FEATURES))
-    judged = join_counted(pooled, model, ["lang", "pool"]).withColumn("distance", _distance())
+    overall = model.where(F.col("pool") == ALL).select(F.col("centre").alias("all_centre"), F.col("precision").alias("all_precision"))
+    judged = join_counted(pooled, model, ["lang", "pool"]).join(F.broadcast(overall), F.lit(True), "left")
+    judged = judged.withColumns({"centre": F.coalesce("centre", "all_centre"), "precision": F.coalesce("precision", "all_precision")}).withColumn("distance", _distance())
     return judged.select("doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"))
 
 

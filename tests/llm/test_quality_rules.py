@@ -60,6 +60,7 @@ def test_outliers_go_and_prose_stays(spark):
     good = [(i, prose(rng), "en", "web", 1) for i in range(600)]
     bad = [(1000 + i, re.sub("[aeiou]", lambda m: rng.choice("#*$|"), prose(rng)), "en", "web", 1) for i in range(60)]
     bad += [(2000 + i, prose(rng).upper().replace(" ", "! ? "), "en", "web", 1) for i in range(60)]
+    bad += [(4000 + i, re.sub("[aeiou]", lambda m: rng.choice("#*$|"), prose(rng)), lang, "web", 1) for i, lang in enumerate([None, "is", "mt"])]
     odd = [(3000, None, None, None, None), (3001, "", "en", None, 1), (3002, prose(rng), None, None, 1), (3003, prose(rng) * 40, "en", "web", 1), (0, good[0][1], "en", "web", 1)]
     docs = spark.createDataFrame(good + bad + odd, "doc_id long, text string, lang string, source string, distance int")
     kept = {}
@@ -67,7 +68,7 @@ def test_outliers_go_and_prose_stays(spark):
         assert kept.setdefault(row["doc_id"], row["kept"]) == row["kept"]
     assert sum(kept[i] for i in range(600)) >= 597
     assert not any(kept[row[0]] for row in bad)
-    assert (kept[3000], kept[3001], kept[3002]) == (False, False, True)  # too few of a language for an estimate: they pass
+    assert (kept[3000], kept[3001], kept[3002]) == (False, False, True)  # the only one of its language: judged among all
 
 
 def test_empty_table(spark):
