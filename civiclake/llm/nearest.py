@@ -6,8 +6,9 @@ distance over the first columns estimates the whole; after each block of
 columns a hypothesis test drops the candidates that can hardly be among the
 nearest, and only the others are measured in full.
 
-The measure is the largest inner product.  It is turned into a smallest
-distance by one more coordinate that brings all vectors to the same length.
+The measure is the largest inner product.  For the lists it is turned into a
+smallest distance by one more coordinate that brings all vectors to the same
+length; the scan subtracts each candidate's squared length instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TRAIN_ROWS, MAX_LISTS, ROUNDS = 20_000, 2048, 8
 PROBE_SHARE = 0.6
 #: Columns measured between two tests, and how sure a test must be before it drops a candidate.
 BLOCK, CONFIDENCE = 16, 1.5
+#: Bound of a distance's rounding error, as a share of the squared lengths of its two vectors.
+ROUNDING = 1e-12
 #: Most candidates measured between two updates of the best distances.
 MAX_PORTION = 2_000
 #: A list is dealt out in parts of at most about this many candidates and this many queries.
@@ -69,42 +72,47 @@ def level(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))[:, None]], axis=1)
 
 
-def scan_list(queries: np.ndarray, rotated: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+def scan_list(queries: np.ndarray, rotated: np.ndarray, budget: int, offset: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(query, candidate) pairs of rows that may be among a query's ``budget`` nearest in a list.
 
+    The distance is the squared Euclidean one plus the candidate's ``offset``.
+    With minus its squared length as offset, the nearest candidates are those
+    with the largest inner product, and no vector's length blurs another's.
     Candidates come in growing portions.  Each portion is measured by blocks of
     columns, and after each block the pairs whose distance so far is too large
     for their query's best ones are dropped.  Equal distances are never dropped.
     """
-    queries, rotated = queries.astype(np.float32), rotated.astype(np.float32)
+    offset = np.zeros(len(rotated)) if offset is None else offset
+    query_error, row_error = (ROUNDING * (x**2).sum(axis=1) for x in (queries, rotated))
     width, portion, at = queries.shape[1], 4 * budget, 0
-    best = np.full((len(queries), budget), np.inf, np.float32)
+    best = np.full((len(queries), budget), np.inf)
     kept = []
     while at < len(rotated):
-        part = rotated[at : at + portion]
+        part, shift, error = (x[at : at + portion] for x in (rotated, offset, row_error))
         limit = best.max(axis=1)
         blocks = [(i, min(i + BLOCK, width)) for i in range(0, width, BLOCK)]
-        so_far = np.zeros((len(queries), len(part)), np.float32)
         if np.isinf(limit[0]):  # nothing to compare with yet
             blocks = [(0, width)]
         start, end = blocks[0]
         head, own = part[:, start:end], queries[:, start:end]
         so_far = (head**2).sum(axis=1) + (own**2).sum(axis=1)[:, None] - 2 * own @ head.T
-        query, row = np.nonzero(so_far * (width / end) <= (limit * (1 + CONFIDENCE / np.sqrt(end)) ** 2)[:, None] + 1e-4)
+        room = np.maximum(limit[:, None] - shift, 0) * (1 + CONFIDENCE / np.sqrt(end)) ** 2
+        query, row = np.nonzero(so_far * (width / end) <= room + query_error[:, None] + error)
         so_far = so_far[query, row]
         for start, end in blocks[1:]:
             gap = part[row, start:end] - queries[query, start:end]
             so_far = so_far + np.einsum("ij,ij->i", gap, gap)
             slack = (1 + CONFIDENCE / np.sqrt(end)) ** 2 if end < width else 1
-            near = so_far * (width / end) <= limit[query] * slack + 1e-4
+            near = so_far * (width / end) <= np.maximum(limit[query] - shift[row], 0) * slack + query_error[query] + error[row]
             query, row, so_far = query[near], row[near], so_far[near]
-        kept.append((query, row + at, so_far))
-        distances = np.full((len(queries), len(part)), np.inf, np.float32)
-        distances[query, row] = so_far
+        distance = so_far + shift[row]
+        kept.append((query, row + at, distance))
+        distances = np.full((len(queries), len(part)), np.inf)
+        distances[query, row] = distance
         best = np.partition(np.concatenate([best, distances], axis=1), budget - 1, axis=1)[:, :budget]
         at, portion = at + portion, min(2 * portion, MAX_PORTION)
     query, row, distance = (np.concatenate(x) for x in zip(*kept))
-    near = distance <= best.max(axis=1)[query] + 1e-4
+    near = distance <= best.max(axis=1)[query] + query_error[query] + row_error[row]
     return query[near], row[near]
 
 
@@ -126,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, n: int = NEIGHBOURS
     centres = train_centres(level(sample, longest), lists)
     # few candidates are all scanned, so that a query finds n of them
     probes = len(centres) if total <= 50 * n else max(1, round(PROBE_SHARE * len(centres)))
-    rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(centres.shape[1],) * 2))[0]
+    rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(centres.shape[1] - 1,) * 2))[0]
 
     def place(probing: int):
         def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,10 +164,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, n: int = NEIGHBOURS
         if left.num_rows and right.num_rows:
             ids, query_ids = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
             own, queries = (np.frombuffer(b"".join(t.column("vector").to_pylist()), np.float64).reshape(t.num_rows, -1) for t in (left, right))
-            rotated = level(own, longest) @ rotation
+            rotated, offset = own @ rotation, -(own**2).sum(axis=1)
             for at in range(0, len(queries), 128):
                 asked = queries[at : at + 128]
-                query, row = scan_list(np.pad(asked, ((0, 0), (0, 1))) @ rotation, rotated, n + 1)  # one more: the query itself may be here
+                query, row = scan_list(asked @ rotation, rotated, n + 1, offset)  # one more: the query itself may be here
                 other = ids[row] != query_ids[at + query]
                 query, row = query[other], row[other]
                 score = np.einsum("ij,ij->i", own[row], asked[query])

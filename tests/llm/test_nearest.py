@@ -55,6 +55,19 @@ def test_recall_with_many_lists(spark):
     assert hits >= 0.9 * NEIGHBOURS * len(expected)
 
 
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(900, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 10_000
+    rows = {i: v.astype(np.float32) for i, v in enumerate(vectors)}
+    docs = spark.createDataFrame([(i, v.tolist(), 0) for i, v in rows.items()], SCHEMA)
+    found = ranked(nearest_neighbours(docs, F.col("vec_id") % 30 == 0))
+    expected = plain_neighbours(rows, list(range(0, 900, 30)), NEIGHBOURS)
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) for q in expected)
+    assert hits >= 0.9 * NEIGHBOURS * len(expected)
+
+
 def test_unusable_vectors_ties_and_few_candidates(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [0.5, 2.0], 1), (4, None, 1), (5, [0.0, 0.0], 1), (6, [float("nan"), 1.0], 1), (7, [float("inf"), 1.0], 1), (8, [1.0, None], 1), (9, [1.0], 1), (None, [1.0, 1.0], 1)]
     found = ranked(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(0, 4, 5, 6)))
