@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.llm.staging import stage
 from civiclake.sources.tables import read_source
 
 #: Bytes in a chunk and from one chunk's start to the next.
@@ -49,7 +50,7 @@ def cut_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         chunks[ends[i], STEP : STEP + len(tail)] = tail
     nth = np.arange(len(chunks)) - np.repeat(ends - counts + 1, counts)
     left = np.minimum(CHUNK, np.repeat(sizes, counts) - nth * STEP)
-    return chunks, np.maximum(1, (left - WIDTH) // STRIDE + 1), counts
+    return chunks, np.maximum(1, -((WIDTH - left) // STRIDE) + 1), counts
 
 
 class ByteNetwork:
@@ -130,27 +131,37 @@ class ByteNetwork:
                     self.weights[k] -= (RATE * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
 
 
-def fit_network(labelled: DataFrame) -> ByteNetwork:
-    """Fit on at most ``FIT_ROWS`` texts of each class of (doc_id, text, quality), chosen by a hash of doc_id.
+def fit_network(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
+    """Fit on at most ``FIT_ROWS`` texts of each class, chosen by a hash of doc_id among those that are not too long.
 
-    Both classes weigh the same.  With one class or none, every score is that
-    class's smoothed share.
+    ``labels`` has doc_id and quality.  The texts are chosen by their lengths
+    first, so only those that are fitted on leave the corpus.  Both classes
+    weigh the same.  With one class or none, every score is that class's
+    smoothed share.
     """
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).where("size IS NOT NULL")
+    labelled = stage(sizes.join(labels.select("doc_id", "quality"), "doc_id"), "labelled-texts")
     counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     network = ByteNetwork()
     network.shift = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
     if len(counts) < 2:
         return network
-    short = labelled.where(F.octet_length("text") <= FIT_BYTES).select(F.col("text").cast("binary").alias("text"), "quality", F.xxhash64("doc_id").alias("order"))
-    rows = [r for c in (0, 1) for r in short.where(F.col("quality") == c).orderBy("order").limit(FIT_ROWS).collect()]
+    short = labelled.where(F.col("size") <= FIT_BYTES).select("doc_id", "quality").distinct()
+    chosen = [short.where(F.col("quality") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS) for c in (0, 1)]
+    texts = docs.where(F.octet_length("text") <= FIT_BYTES).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = sorted({(r["doc_id"], r["quality"]): bytes(r["text"]) for r in texts.select("doc_id", "quality", F.col("text").cast("binary").alias("text")).collect()}.items())
     if rows:
         network.shift = 0.0
-        network.fit([bytes(r["text"]) for r in rows], np.array([r["quality"] for r in rows], dtype=float))
+        network.fit([text for _, text in rows], np.array([quality for (_, quality), _ in rows], dtype=float))
     return network
 
 
 def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """doc_id and score of every whole text.  A null text counts as empty."""
+    """doc_id and score of every whole text.
+
+    A null text counts as empty, repeated rows get equal scores, and an empty
+    table gives an empty result.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +181,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document of the corpus, learned from the labels that are not held out."""
     docs = read_source(spark, data_dir, "documents")
     labels = read_source(spark, data_dir, "labels").where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
-    network = fit_network(docs.select("doc_id", "text").where("text is not null").join(labels, "doc_id"))
+    network = fit_network(docs.select("doc_id", "text"), labels)
     scored = score_documents(docs, network)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

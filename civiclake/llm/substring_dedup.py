@@ -35,9 +35,9 @@ from civiclake.sources.tables import read_source
 LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM
 #: Text bytes per bucket, and documents' bytes that are scanned at once.
-BUCKET_BYTES, SLICE_BYTES = 12 << 20, 2 << 20
+BUCKET_BYTES, SLICE_BYTES = 12 << 20, 128 << 10
 #: Text bytes whose anchors one task packs together.
-PACK_BYTES = 48 << 20
+PACK_BYTES = 12 << 20
 #: Anchors and surroundings that a bucket resolves at once.
 PORTION = 1_000_000
 CONTEXT_PORTION = 300_000

@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 
-from civiclake.llm.byte_classifier import CHUNK, STEP, ByteNetwork, cut_chunks, fit_network, quality_scores, score_documents
+from civiclake.llm.byte_classifier import CHUNK, EMBEDDING, STEP, STRIDE, WIDTH, ByteNetwork, cut_chunks, fit_network, quality_scores, score_documents
 from civiclake.sources.tables import read_source
 
 from tests.conftest import data_root
@@ -23,6 +23,17 @@ def test_chunks_cover_the_whole_text():
     assert at == len(chunks)
 
 
+def test_filters_reach_the_last_byte():
+    network = ByteNetwork()
+    for size in (1, 7, 9, 10, 11, 12, CHUNK - 1, CHUNK, CHUNK + 1, STEP + CHUNK - 3):
+        chunks, places, _ = cut_chunks([b"a" * size])
+        left = size - (len(chunks) - 1) * STEP
+        assert places[-1] * STRIDE - STRIDE + WIDTH >= left and places[-1] <= (CHUNK - WIDTH) // STRIDE + 1
+    network.weights["filters"][:-EMBEDDING] = 0
+    pooled = [network.pool(*cut_chunks([b"a" * 11 + end])[:2])[0] for end in (b"b", b"c")]
+    assert (pooled[0] != pooled[1]).any()
+
+
 def made_up_texts(n: int) -> list[tuple[int, str, int]]:
     """Good texts are words, bad ones are strings of digits and marks."""
     rng = random.Random(8)
@@ -33,7 +44,8 @@ def made_up_texts(n: int) -> list[tuple[int, str, int]]:
 
 def test_learns_and_scores_odd_texts(spark):
     rows = made_up_texts(400)
-    network = fit_network(spark.createDataFrame(rows[:300], "doc_id long, text string, quality int"))
+    labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, quality int")
+    network = fit_network(labelled.drop("quality"), labelled)
     docs = spark.createDataFrame([*((*r[:2], r[2]) for r in rows[300:]), (900, None, 1), (901, "", 1), (902, "the old bridge " * 20_000, 1), (None, "a", 1)], "doc_id long, text string, score int")
     scores = {r["doc_id"]: r["score"] for r in score_documents(docs, network).collect()}
     assert all((scores[i] > 0.5) == good for i, _, good in rows[300:])
@@ -43,7 +55,8 @@ def test_learns_and_scores_odd_texts(spark):
 
 def test_labels_of_one_class_or_none(spark):
     for rows in ([], [(1, "a", 1), (2, "b", 1)]):
-        network = fit_network(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+        labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+        network = fit_network(labelled.drop("quality"), labelled)
         assert ((network.score([b"", b"text"]) >= 0.5) & (network.score([b"", b"text"]) < 1)).all()
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), ByteNetwork()).collect() == []
 
