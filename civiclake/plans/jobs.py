@@ -337,10 +337,9 @@ def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh into registered tables and describe each one, read back by its name.
 
-    If the names are registered already, their place is refreshed again.
+    The tables lie in the folder ``civiclake`` of the session's warehouse.
     """
-    registered = LayerStore(spark, "").registered_location(RAW)
-    root = registered.removesuffix("/" + RAW.replace(".", "/")) if registered else None
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/civiclake"
     counts, _ = refresh(spark, data_dir, root, enforce_gates=False, register=True)
     found = None
     for row in counts.collect():

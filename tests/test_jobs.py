@@ -5,6 +5,7 @@ import pytest
 from civiclake.operators.quality import QualityGateError
 from civiclake.plans import jobs
 from civiclake.plans.lakehouse import Lakehouse
+from civiclake.sources.layers import LayerStore
 from tables import landed, record, write_tables
 
 
@@ -41,9 +42,49 @@ def test_clean_input_passes_every_gate(spark, tmp_path):
     assert all(row["passed"] for gate in reports.values() for row in gate)
 
 
-def test_layer_store_checks_schema_refuses_self_overwrite_and_registers(spark, tmp_path):
+@pytest.fixture
+def free_names(spark):
+    """Names of the lakehouse's tables that a test may register; they are given back afterwards."""
+
+    def drop():
+        for layer in ("bronze", "silver", "gold", "state"):
+            spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+
+    drop()
+    yield
+    drop()
+
+
+def test_catalog_refresh_repeats_and_refuses_names_of_others(spark, small_dir, tmp_path, free_names, monkeypatch):
+    from civiclake import schemas
+
+    first = jobs.refresh_catalog(spark, small_dir).collect()
+    counts = {r["table_name"]: r["row_count"] for r in first}
+    assert len(counts) == 16 and counts["silver.service_requests_clean"] == counts["gold.fact_service_requests"] > 0
+    assert sorted(jobs.refresh_catalog(spark, small_dir).collect()) == sorted(first)
+
+    # a changed schema replaces the old one under the same name
+    table, wider = "silver.status_reference", schemas._schema(*[(f.name, f.dataType) for f in schemas.STATUS_REFERENCE], ("note", schemas._S))
+    store = LayerStore(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/civiclake", register=True)
+    monkeypatch.setitem(schemas.LAYER_TABLES, table, (wider, ()))
+    held = spark.table(table)
+    assert held.count() == counts[table]
+    store.overwrite(spark.createDataFrame([("Open", "Open", False, None, "new")], wider), table)
+    assert [r["note"] for r in spark.table(table).collect()] == ["new"]
+    assert held.count() == counts[table]  # who reads the old version can finish
+
+    monkeypatch.undo()
+    spark.sql(f"DROP TABLE {table}")
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{tmp_path / 'own'}'")
+    with pytest.raises(ValueError, match="registered at"):
+        store.create_layer_tables()
+        store.overwrite(spark.createDataFrame([], schemas.STATUS_REFERENCE), table)
+    assert spark.table(table).count() == 3
+
+
+def test_layer_store_checks_schema_refuses_self_overwrite_and_registers(spark, tmp_path, free_names):
     from civiclake import schemas
-    from civiclake.sources.layers import LayerStore
 
     store = LayerStore(spark, str(tmp_path / "lake"), register=True)
     created = store.create_layer_tables()
