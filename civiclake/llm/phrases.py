@@ -31,7 +31,7 @@ INSIDE_PERCENT = 50
 #: Language of texts that have none.
 NO_LANGUAGE = "und"
 #: Bytes of text whose windows are counted together before they are sent on, and bytes of text per bucket.
-PORTION, BUCKET_BYTES = 8 << 20, 4 << 20
+PORTION, BUCKET_BYTES = 4 << 20, 3 << 20
 
 #: Line and sentence breaks end a piece; a tab parts words as a space does.
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
