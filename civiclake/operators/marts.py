@@ -66,10 +66,10 @@ def service_performance(fact: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.MART_SERVICE_PERFORMANCE)
 
 
-def open_as_of(fact: DataFrame, day: _dt.date) -> DataFrame:
-    """Rows open at the end of ``day``: created on or before it and not closed by then.
+def is_open_as_of(day: _dt.date) -> Column:
+    """Whether a request was open at the end of ``day``: created on or before it and not closed by then.
 
-    Rows closed on the day and closed rows without a close date are excluded.
+    Rows closed on the day and closed rows without a close date are not.
     """
     d = F.lit(day)
     rule = (
@@ -77,7 +77,12 @@ def open_as_of(fact: DataFrame, day: _dt.date) -> DataFrame:
         & (F.col("created_date") <= d)
         & ((~F.col("is_closed")) | (F.col("closed_date") > d))
     )
-    return fact.filter(F.coalesce(rule, F.lit(False)))
+    return F.coalesce(rule, F.lit(False))
+
+
+def open_as_of(fact: DataFrame, day: _dt.date) -> DataFrame:
+    """Rows open at the end of ``day``."""
+    return fact.filter(is_open_as_of(day))
 
 
 def backlog_snapshot(fact: DataFrame, day: _dt.date) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import schemas
-from civiclake.sources.workspace import new_run_folder
+from civiclake.sources.workspace import new_run_folder, path_exists
 
 CURSOR_TABLE = "state.extraction_cursor"
 #: Whether Spark's catalog keeps a list of a table's partitions; without one, they are found in its folder.
@@ -53,10 +53,7 @@ class LayerStore:
         return self._own_location(table) or self.base(table)
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """Scan a stored table; a table that was never written is a clear error."""

@@ -43,6 +43,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{folder}/run"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system has a path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path on the cluster's file system is a folder."""
     jvm = spark.sparkContext._jvm
