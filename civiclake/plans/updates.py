@@ -94,6 +94,13 @@ def write_marts(store: LayerStore, sums: DataFrame, snapshot_day: _dt.date) -> N
         store.overwrite(mart, table)
 
 
+def start_marts(store: LayerStore, snapshot_day: _dt.date) -> DataFrame:
+    """Build the marts from stored silver; returns the sums from which :func:`update_marts` goes on."""
+    sums = _aside(G.mart_sums(store.read(SILVER).withColumn("sign", F.lit(1)), snapshot_day), "mart-sums")
+    write_marts(store, sums, snapshot_day)
+    return sums
+
+
 def update_marts(store: LayerStore, sums: DataFrame, delta: DataFrame, snapshot_day: _dt.date) -> tuple[DataFrame, DataFrame]:
     """Apply a silver delta to the stored marts; returns their new sums and the groups that changed."""
     change = _aside(G.mart_sums(delta, snapshot_day), "mart-delta")
@@ -108,8 +115,7 @@ def update_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extracts since April month by month, updating the marts each time; one row per changed mart group."""
     day = DEFAULT_CLOCK.snapshot_day
     store, lines = silver_before(spark, data_dir, "marts", UPDATE_FROM)
-    sums = _aside(G.mart_sums(store.read(SILVER).withColumn("sign", F.lit(1)), day), "mart-sums")
-    write_marts(store, sums, day)
+    sums = start_marts(store, day)
     month = F.to_date(F.date_trunc("month", "landed_at"))
     found = None
     for row in lines.select(month.alias("month")).distinct().orderBy("month").collect():
