@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from civiclake.operators import quality as Q
 from civiclake.operators import silver as S
 from civiclake.plans.jobs import RAW, SILVER
 from civiclake.plans.lakehouse import Lakehouse, use_utc
-from civiclake.settings import DEFAULT_CLOCK, utc
+from civiclake.settings import DEFAULT_CLOCK, MISSING_SOURCE_ID, utc
 from civiclake.sources.layers import LayerStore
 from civiclake.sources.tables import read_source
 from civiclake.sources.workspace import new_run_folder, path_exists
@@ -38,18 +39,21 @@ def _aside(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merge_silver(store: LayerStore, bronze: DataFrame, load_ts: _dt.datetime) -> DataFrame:
+def merge_silver(store: LayerStore, bronze: DataFrame, load_ts: _dt.datetime, announce: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Merge new bronze rows into stored silver; returns the delta (see :mod:`civiclake.operators.merges`).
 
     Only the creation months that gain, lose or replace a row are written
     again, also the month that a request leaves because its creation time was
     corrected.  Merging the same rows again changes nothing.  Rows that stay
-    keep the overdue flag of their own load time.
+    keep the overdue flag of their own load time.  ``announce`` gets the delta
+    before silver is written.
     """
     incoming = _aside(S.clean_requests(bronze, load_ts), "incoming")
     silver = store.read(SILVER)
     held = _aside(G.held_versions(silver, incoming), "held-versions")
     delta = _aside(G.silver_delta(incoming, held), "silver-delta")
+    if announce:
+        announce(delta)
     touched = [tuple(r) for r in delta.select("created_year", "created_month").distinct().collect()]
     if touched:
         in_month = [F.col("created_year").eqNullSafe(F.lit(y)) & F.col("created_month").eqNullSafe(F.lit(m)) for y, m in touched]
@@ -180,3 +184,39 @@ def ingest_batches_once(spark: SparkSession, data_dir: str) -> DataFrame:
     append_batches(store, rows, enter=False)
     append_batches(store, rows)
     return read_ledger(store)
+
+
+# -- distinct requests -----------------------------------------------------------------------
+
+#: Logarithm of the size of a month's sketch; the estimates then lie within 2 % of the exact count, nearly always.
+SKETCH_SIZE = 14
+
+
+def add_month_summaries(path: str, ids: DataFrame) -> None:
+    """Add request ids (month, request_id) to the stored sketches, one per month; other months keep their files."""
+    new = ids.groupBy("month").agg(F.hll_sketch_agg("request_id", F.lit(SKETCH_SIZE)).alias("ids"))
+    spark = ids.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema("ids binary, month date").parquet(path)
+        known = stored.join(F.broadcast(new.select("month")), "month", "left_semi")
+        new = new.unionByName(known).groupBy("month").agg(F.hll_union_agg("ids").alias("ids"))
+    _aside(new, "month-summaries").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def distinct_in_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct requests in every range of stored months, from the sketches alone: first_month, last_month, distinct_requests."""
+    stored = spark.read.schema("ids binary, month date").parquet(path)
+    months = F.array(*[F.lit(r["month"]) for r in stored.select("month").distinct().orderBy("month").collect()]).cast("array<date>")
+    starts = stored.select("month", "ids", F.explode(F.filter(months, lambda m: m <= F.col("month"))).alias("first_month"))
+    ranges = starts.select("first_month", "ids", F.explode(F.filter(months, lambda m: m >= F.col("month"))).alias("last_month"))
+    return ranges.groupBy("first_month", "last_month").agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_requests"))
+
+
+def distinct_requests_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct requests landed in every range of months."""
+    use_utc(spark)
+    lines = B.fingerprint(read_source(spark, data_dir, "request_records").select("record", "landed_at"), "record")
+    ids = lines.select(F.to_date(F.date_trunc("month", "landed_at")).alias("month"), B.source_record_id().alias("request_id"))
+    path = f"{new_run_folder(spark, 'distinct-requests')}/months"
+    add_month_summaries(path, ids.where(F.col("request_id") != MISSING_SOURCE_ID))
+    return distinct_in_ranges(spark, path)

@@ -45,6 +45,16 @@ def landed_bronze_stream(lines: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.BRONZE)
 
 
+def read_landed_lines(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of landed lines in a folder of Parquet files, or in one file, which is watched through its folder."""
+    reader = spark.readStream.schema(LANDED_LINE).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = source_path.rstrip("/").rpartition("/")
+    lines = reader.load(source_path) if is_folder(spark, source_path) else reader.option("pathGlobFilter", name).load(folder)
+    return lines
+
+
 def run_landed_stream(
     spark: SparkSession,
     source_path: str,
@@ -56,11 +66,7 @@ def run_landed_stream(
 
     ``source_path`` is a folder of landed Parquet files, or one file, which is watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(LANDED_LINE).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, _, name = source_path.rstrip("/").rpartition("/")
-    lines = reader.load(source_path) if is_folder(spark, source_path) else reader.option("pathGlobFilter", name).load(folder)
+    lines = read_landed_lines(spark, source_path, max_files_per_trigger)
     query = (
         landed_bronze_stream(lines)
         .writeStream.format("parquet")
