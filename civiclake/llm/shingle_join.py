@@ -31,6 +31,8 @@ from civiclake.sources.tables import read_source
 WORDS, PERCENT = 3, 90
 #: Smallest hashes by which documents meet.  Two linked sets share none of them with a chance below (1 - PERCENT / 100) ** KEYS.
 KEYS = 8
+#: Bands of set sizes between the sizes of two sets that can just be linked.
+SIZE_STEPS = 3
 #: Groups with more documents or more shingles than this are dealt into parts, and every two parts meet.
 GROUP_PART, PART_SHINGLES = 20_000, 2_000_000
 #: Weight of a probe against a merge step when choosing how many lists are long.
@@ -152,6 +154,19 @@ def _link_groups(percent: int):
     return link
 
 
+def _of_similar_size(met: DataFrame, percent: int) -> DataFrame:
+    """The rows (first, n, key) whose key has another set of a size that allows a link.
+
+    Linked sets differ in size by ``percent`` at most, which are ``SIZE_STEPS``
+    bands of sizes; counts per band are enough to see who is alone.
+    """
+    width = math.log(100 / percent) / SIZE_STEPS * (1 + 1e-9) if percent < 100 else 1e-9
+    banded = met.withColumn("band", F.floor(F.log("n") / width))
+    around = F.explode(F.sequence(F.col("band") - SIZE_STEPS, F.col("band") + SIZE_STEPS))
+    near = banded.groupBy("key", "band").count().select("key", around.alias("band"), "count").groupBy("key", "band").agg(F.sum("count").alias("near"))
+    return banded.join(near.where("near > 1"), ["key", "band"]).select(met.columns)
+
+
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The component of every document: doc_id, n_shingles, component_id.
 
@@ -164,7 +179,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     signed = stage(sign_documents(docs, words), "shingle-signatures")
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stage(known.groupBy("print").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n")), "shingle-sets")
-    met = sets.select("first", "n", F.explode("keys").alias("key"))
+    met = _of_similar_size(sets.select("first", "n", F.explode("keys").alias("key")), percent)
     members = [F.bit_xor(F.xxhash64("first", F.lit(i))) for i in (1, 2)]
     parts = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES)).cast("int")
     groups = met.groupBy("key").agg(F.count("*").alias("size"), parts.alias("parts"), members[0].alias("m1"), members[1].alias("m2")).where("size > 1")
