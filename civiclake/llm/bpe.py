@@ -28,6 +28,8 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_CACHE = 400_000
 #: Texts whose new words are merged together.
 BATCH = 2048
+#: Documents whose tokens leave a task together; they are several times as large as the documents.
+SENT_ROWS = 512
 #: White space that separates words; Python's own splitting also breaks at U+001C to U+001F.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -187,7 +189,7 @@ def encode_documents(docs: DataFrame, bpe: WordBPE) -> DataFrame:
     rest = [c for c in docs.columns if c not in ("text", "token_ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, SENT_ROWS) for whole in batches for at in range(0, whole.num_rows, SENT_ROWS)):
             ids = list(bpe.encode([t or "" for t in batch.column("text").to_pylist()]))
             offsets = np.cumsum([0, *map(len, ids)])
             flat = pa.array(np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32))

@@ -39,8 +39,8 @@ BUCKET_BYTES, SLICE_BYTES = 12 << 20, 128 << 10
 #: Text bytes whose anchors one task packs together.
 PACK_BYTES = 12 << 20
 #: Anchors and surroundings that a bucket resolves at once.
-PORTION = 1_000_000
-CONTEXT_PORTION = 300_000
+PORTION = 400_000
+CONTEXT_PORTION = 120_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 _LETTERS = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
