@@ -40,7 +40,7 @@ BUCKET_BYTES, SLICE_BYTES = 12 << 20, 128 << 10
 PACK_BYTES = 12 << 20
 #: Anchors and surroundings that a bucket resolves at once.
 PORTION = 400_000
-CONTEXT_PORTION = 120_000
+CONTEXT_PORTION = 240_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 _LETTERS = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
