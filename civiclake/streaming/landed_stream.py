@@ -27,13 +27,13 @@ LANDED_LINE = T.StructType(
 )
 
 
-def landed_bronze_stream(lines: DataFrame) -> DataFrame:
-    """Bronze rows for a stream of landed lines; ingest time is the micro-batch's timestamp."""
+def landed_bronze_stream(lines: DataFrame, source_system: str = SOURCE_LANDED) -> DataFrame:
+    """Bronze rows for a stream of records and their paths; ingest time is the micro-batch's timestamp."""
     fp = B.fingerprint(lines.select("file_path", "record"), "record")
     now = F.current_timestamp()
     out = fp.select(
         F.expr("uuid()").alias("ingest_id"),
-        F.lit(SOURCE_LANDED).alias("source_system"),
+        F.lit(source_system).alias("source_system"),
         B.source_record_id().alias("source_record_id"),
         now.alias("ingest_timestamp"),
         F.to_date(now).alias("ingest_date"),
