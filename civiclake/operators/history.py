@@ -3,10 +3,14 @@ and the slowly changing agency dimension."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.dimensions import assign_surrogate_keys
+from civiclake.operators.marts import label
+from civiclake.operators.measures import count_per_day
 from civiclake.operators.silver import is_closed_expr
 from civiclake.settings import NO_STATUS_LABEL
 
@@ -93,6 +97,39 @@ def reopened_requests(history: DataFrame) -> DataFrame:
     ).select("request_id", "first_reopened_version", "versions")
 
 
+def backlog_status_history(history: DataFrame, requests: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Open requests per day, agency and the status in force on that day, from ``start`` to ``end``.
+
+    A version takes effect on the day of its update, else closure, else
+    creation; on any day, the highest version in effect is in force.  A request
+    is open from its creation until a closed version is in force, and again
+    once an open one follows.  Its creation date and agency are those of its
+    row in ``requests``.  Versions are first reduced to the highest of each day,
+    so a request has no more rows than the period has days.
+    """
+    effective = F.to_date(F.coalesce("updated_at", "closed_at", "created_at"))
+    is_open = ~is_closed_expr(F.col("closed_at"), F.col("status_name"))
+    state = F.struct("version_number", is_open.alias("is_open"), "status_name")
+    changes = history.where(effective <= F.lit(end)).groupBy("request_id", F.greatest(effective, F.lit(start)).alias("day")).agg(F.max(state).alias("state"))
+    known = requests.where(F.col("request_id").isNotNull() & (F.col("created_date") <= F.lit(end))).select(
+        "request_id", "agency_code", F.greatest("created_date", F.lit(start)).alias("_first")
+    )
+    unversioned = F.struct(F.lit(0).alias("version_number"), F.lit(True).alias("is_open"), F.lit(None).cast("string").alias("status_name"))
+    days = known.select("*", F.col("_first").alias("day"), unversioned.alias("state")).unionByName(
+        known.join(changes, "request_id").select(*known.columns, F.greatest("day", "_first").alias("day"), "state")
+    )
+    winners = days.groupBy("request_id", "agency_code", "day").agg(F.max("state").alias("state"))
+    by_day = Window.partitionBy("request_id").orderBy("day")
+    in_force = winners.select(
+        "agency_code",
+        F.max("state").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("state"),
+        F.col("day").alias("_from"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(end)).alias("_to"),
+    )
+    spans = in_force.where("state.is_open").select(F.col("state.status_name").alias("status_name"), "agency_code", "_from", "_to")
+    return count_per_day(spans.withColumns({c: label(c) for c in ("status_name", "agency_code")}), ("status_name", "agency_code"), end)
+
+
 def dim_agency_history(agency_ref: DataFrame) -> DataFrame:
     """Validity periods of each agency name from when it was first seen (type-2 style).
 

@@ -204,22 +204,25 @@ def backlog_history(fact: DataFrame, start: _dt.date, end: _dt.date) -> DataFram
         .select(label("agency_code").alias("agency_code"), open_from.alias("_from"), open_to.alias("_to"))
         .filter(F.col("_to").isNotNull() & (F.col("_from") <= F.col("_to")))
     )
-    events = spans.select("agency_code", F.col("_from").alias("day"), F.lit(1).alias("delta")).unionByName(
-        spans.filter(F.col("_to") < F.lit(end)).select(
-            "agency_code", F.date_add(F.col("_to"), 1).alias("day"), F.lit(-1).alias("delta")
-        )
+    return count_per_day(spans, ("agency_code",), end)
+
+
+def count_per_day(spans: DataFrame, keys: tuple[str, ...], end: _dt.date) -> DataFrame:
+    """How many spans of days (``_from`` to ``_to``) cover each day up to ``end``, per key; days without any have no row."""
+    events = spans.select(*keys, F.col("_from").alias("day"), F.lit(1).alias("delta")).unionByName(
+        spans.filter(F.col("_to") < F.lit(end)).select(*keys, F.date_add(F.col("_to"), 1).alias("day"), F.lit(-1).alias("delta"))
     )
-    daily = events.groupBy("agency_code", "day").agg(F.sum("delta").alias("delta"))
-    by_day = Window.partitionBy("agency_code").orderBy("day")
+    daily = events.groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
     stretches = daily.select(
-        "agency_code",
+        *keys,
         "day",
         F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("open_request_count"),
         F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(end)).alias("_until"),
     ).filter((F.col("open_request_count") > 0) & (F.col("day") <= F.lit(end)))
     return stretches.select(
         F.explode(F.sequence(F.col("day"), F.col("_until"))).alias("snapshot_date"),
-        "agency_code",
+        *keys,
         F.col("open_request_count").cast("long").alias("open_request_count"),
     )
 

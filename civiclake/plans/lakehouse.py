@@ -11,6 +11,7 @@ one-row extraction cursor, which the API ingest needs as a filter literal.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,8 +207,25 @@ class Lakehouse:
     def dim_status(self) -> DataFrame:
         return self._gold("gold.dim_status", lambda: D.dim_status(self.status_reference, self.clock.load_ts))
 
+    def _build_dimensions(self) -> None:
+        """Build the fact's four dimensions at the same time; each needs only silver."""
+        self.silver_gate()
+        names = ("dim_agency", "dim_complaint_type", "dim_location", "dim_status")
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+
+    @cached_property
+    def measured(self) -> DataFrame:
+        """The rows of marts and measures that use no surrogate key: silver, once its gate has run.
+
+        The fact has the same rows and values, but needs all dimensions first.
+        """
+        self.silver_gate()
+        return self.silver
+
     @cached_property
     def fact(self) -> DataFrame:
+        self._build_dimensions()
         return self._gold(
             "gold.fact_service_requests",
             lambda: FT.fact_service_requests(
@@ -217,12 +235,12 @@ class Lakehouse:
 
     @cached_property
     def volume_daily(self) -> DataFrame:
-        return self._table("gold.mart_request_volume_daily", lambda: M.request_volume_daily(self.fact))
+        return self._table("gold.mart_request_volume_daily", lambda: M.request_volume_daily(self.measured))
 
     @cached_property
     def service_performance(self) -> DataFrame:
-        return self._table("gold.mart_service_performance", lambda: M.service_performance(self.fact))
+        return self._table("gold.mart_service_performance", lambda: M.service_performance(self.measured))
 
     @cached_property
     def backlog(self) -> DataFrame:
-        return self._table("gold.mart_backlog_snapshot", lambda: M.backlog_snapshot(self.fact, self.clock.snapshot_day))
+        return self._table("gold.mart_backlog_snapshot", lambda: M.backlog_snapshot(self.measured, self.clock.snapshot_day))

@@ -179,12 +179,12 @@ def star_backlog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request counts newest first, with requests without a creation date as the last group."""
-    return M.volume_newest_first(_lh(spark, data_dir).fact)
+    return M.volume_newest_first(_lh(spark, data_dir).measured)
 
 
 def agency_resolution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies by unrounded mean resolution hours of closed requests, fastest first."""
-    return M.agency_resolution_ranking(_lh(spark, data_dir).fact)
+    return M.agency_resolution_ranking(_lh(spark, data_dir).measured)
 
 
 # -- report measures --------------------------------------------------------------
@@ -218,52 +218,52 @@ def open_backlog_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_volume_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests created and closed per day and normalized borough."""
-    return K.borough_volume_mart(_lh(spark, data_dir).fact)
+    return K.borough_volume_mart(_lh(spark, data_dir).measured)
 
 
 def overdue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdue open requests per agency with the oldest missed due date."""
-    return K.overdue_backlog(_lh(spark, data_dir).fact)
+    return K.overdue_backlog(_lh(spark, data_dir).measured)
 
 
 def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of closed requests with a due date that closed by it, per agency and creation month."""
-    return K.sla_attainment(_lh(spark, data_dir).fact)
+    return K.sla_attainment(_lh(spark, data_dir).measured)
 
 
 def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of resolution hours per agency."""
-    return K.resolution_time_percentiles(_lh(spark, data_dir).fact)
+    return K.resolution_time_percentiles(_lh(spark, data_dir).measured)
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median and 90th percentile per agency and complaint type, within 1% rank error."""
-    return K.approx_resolution_percentiles(_lh(spark, data_dir).fact)
+    return K.approx_resolution_percentiles(_lh(spark, data_dir).measured)
 
 
 def weighted_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency-level resolution hours from numerator and denominator."""
-    return K.weighted_performance_rollup(_lh(spark, data_dir).fact)
+    return K.weighted_performance_rollup(_lh(spark, data_dir).measured)
 
 
 def backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open requests per agency for every day of the first half of 2024."""
-    return K.backlog_history(_lh(spark, data_dir).fact, HISTORY_START, HISTORY_END)
+    return K.backlog_history(_lh(spark, data_dir).measured, HISTORY_START, HISTORY_END)
 
 
 def agency_complaint_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts per agency and complaint type with the previous week's count."""
-    return K.agency_complaint_trends(_lh(spark, data_dir).fact)
+    return K.agency_complaint_trends(_lh(spark, data_dir).measured)
 
 
 def top_complaints_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent complaint types in each borough."""
-    return K.top_complaints_per_borough(_lh(spark, data_dir).fact, 3)
+    return K.top_complaints_per_borough(_lh(spark, data_dir).measured, 3)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per intake channel and creation month with the channel's share of the month."""
-    return K.channel_mix(_lh(spark, data_dir).fact)
+    return K.channel_mix(_lh(spark, data_dir).measured)
 
 
 def weekday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def weekday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age buckets of the snapshot backlog per agency."""
     lh = _lh(spark, data_dir)
-    return K.backlog_aging(lh.fact, lh.clock.snapshot_day)
+    return K.backlog_aging(lh.measured, lh.clock.snapshot_day)
 
 
 # -- history -------------------------------------------------------------------------
@@ -286,6 +286,12 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.status_history(_lh(spark, data_dir).parsed).drop("created_at")
 
 
+def backlog_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open requests per agency for every day of the first half of 2024, by the status that they had on that day."""
+    lh = _lh(spark, data_dir)
+    return H.backlog_status_history(H.status_history(lh.parsed), lh.silver, HISTORY_START, HISTORY_END)
+
+
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive versions, per (from, to) pair."""
     return H.status_transition_counts(H.status_history(_lh(spark, data_dir).parsed))
