@@ -82,6 +82,13 @@ def read_landed_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")
 
 
+def warn_rejected(files: DataFrame) -> None:
+    """Name the first of the files that were rejected, if there are any."""
+    rejected = [r["file_path"] for r in files.select("file_path").limit(REPORTED_FILES).collect()]
+    if rejected:
+        LOG.warning("landed files rejected (not one valid JSON array): %s", ", ".join(sorted(rejected)))
+
+
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of whole extract files (file_path, value): file_path, line_number, record.
 
@@ -96,9 +103,7 @@ def records_of_files(files: DataFrame) -> DataFrame:
     is_array = text.rlike(r"^\s*\[")
     lines = F.filter(F.transform(F.split(text, "\r?\n"), lambda s: F.regexp_replace(s, r"^\s+|\s+$", "")), lambda s: s != F.lit(""))
     read = files.select("file_path", is_array.alias("is_array"), split_json_array(F.when(is_array, text)).alias("elements"), lines.alias("lines"))
-    rejected = [r["file_path"] for r in read.where("is_array AND elements IS NULL").select("file_path").limit(REPORTED_FILES).collect()]
-    if rejected:
-        LOG.warning("landed files rejected (not one valid JSON array): %s", ", ".join(sorted(rejected)))
+    warn_rejected(read.where("is_array AND elements IS NULL"))
     found = F.when(F.col("is_array"), F.coalesce("elements", F.array().cast("array<string>"))).otherwise(F.col("lines"))
     records = read.select("file_path", F.posexplode(found).alias("pos", "record"))
     return records.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "record")
@@ -107,8 +112,10 @@ def records_of_files(files: DataFrame) -> DataFrame:
 def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
     """Landed extract files under ``path`` as one row per record; see :func:`records_of_files`.
 
-    Files are read whole, so each stays in one task; a blank path is an error.
+    Large files are read in ranges by several tasks; a blank path is an error.
     """
+    from civiclake.sources.json_ranges import read_json_ranges
+
     if not path or not path.strip():
         raise ValueError("a landing path is required")
-    return records_of_files(spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value"))
+    return read_json_ranges(spark, path)
