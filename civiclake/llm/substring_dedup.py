@@ -222,28 +222,53 @@ def _equal_rows(around: np.ndarray, column: int, length: int) -> tuple[np.ndarra
     return order, np.flatnonzero(first)
 
 
+def _sorted_with_common(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, common): rows of bytes in sorted order, and how many leading bytes each shares with the one before."""
+    order, begin = _equal_rows(texts, 0, texts.shape[1])
+    common = np.full(len(order), texts.shape[1], np.uint8)
+    common[0] = 0
+    later = begin[1:]
+    common[later] = (texts[order[later]] != texts[order[later - 1]]).argmax(axis=1)
+    return order, common
+
+
+def _numbered(order: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
+    """A number for each row, equal for those whose first ``length`` bytes are equal."""
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(common < length)
+    return numbers
+
+
 def find_earlier_windows(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last window of each row of surroundings that an earlier document also has.
 
     A window is named by its start, from 0 at REACH before the anchor.  Equal
-    windows have their anchor at the same place, so one start is sorted at a
-    time.  Without such a window, the first is larger than the last.
+    windows have their anchor at the same place, so they agree in some bytes
+    before it, read backwards, and in the rest from it on.  Both sides are
+    sorted once; the bytes that neighbours share then tell for every start which
+    rows agree.  Without such a window, the first is larger than the last.
     """
     low, high = np.full(len(around), REACH + 1), np.full(len(around), -1)
     if len(around) < 2:
         return low, high
-    order, begin = _equal_rows(around, REACH, GRAM)
-    sizes = np.diff(begin, append=len(order))
-    several = order[np.repeat(sizes > 1, sizes)]  # an anchor with one surrounding alone has nothing to compare
+    order, common = _sorted_with_common(np.ascontiguousarray(around[:, REACH : REACH + LENGTH]))
+    alone = np.append(common < GRAM, True)
+    several = np.sort(order[~(alone[:-1] & alone[1:])])  # an anchor with one surrounding alone has nothing to compare
+    if not len(several):
+        return low, high
+    onward = order, common
+    backward = _sorted_with_common(np.ascontiguousarray(around[several, REACH - 1 :: -1]))
+    before, after, owner = around[several, -2].astype(int), around[several, -1].astype(int), doc[several]
     for start in range(REACH + 1):
-        before, after = around[several, -2], around[several, -1]
-        rows = several[(start >= REACH - before.astype(int)) & (start + LENGTH <= REACH + after.astype(int))]
+        rows = np.flatnonzero((start >= REACH - before) & (start + LENGTH <= REACH + after))
         if len(rows) < 2:
             continue
-        order, begin = _equal_rows(around[rows], start, LENGTH)
-        owner = doc[rows][order]
-        earliest = np.repeat(np.minimum.reduceat(owner, begin), np.diff(begin, append=len(order)))
-        found = rows[order[owner > earliest]]
+        window = _numbered(*onward, start + LENGTH - REACH)[several[rows]] * (len(several) + 1) + _numbered(*backward, REACH - start)[rows]
+        by_window = np.argsort(window)
+        begin = np.flatnonzero(np.diff(window[by_window], prepend=-1))
+        owners = owner[rows[by_window]]
+        earliest = np.repeat(np.minimum.reduceat(owners, begin), np.diff(begin, append=len(rows)))
+        found = several[rows[by_window[owners > earliest]]]
         low[found], high[found] = np.minimum(low[found], start), start
     return low, high
 

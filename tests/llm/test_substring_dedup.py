@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from civiclake.llm import substring_dedup
-from civiclake.llm.substring_dedup import LENGTH, deduplicated_substrings, remove_repeated_substrings
+from civiclake.llm.substring_dedup import GRAM, LENGTH, REACH, deduplicated_substrings, find_earlier_windows, remove_repeated_substrings
 from civiclake.llm.suffix_sort import blind_trie, sort_suffixes
 from civiclake.sources.tables import read_source
 
@@ -101,3 +101,20 @@ def test_suffixes_are_sorted():
 def test_blind_trie_orders_and_groups():
     texts = [b"aaab", b"aaaa", b"abaa", b"aaab", b"zaaa", b"aaba"]
     assert blind_trie(texts) == [[1], [0, 3], [5], [2], [4]]
+
+
+def test_both_sides_of_an_anchor_are_sorted_once(monkeypatch):
+    """The work for an anchor must not grow with the number of windows that hold it."""
+    rng = np.random.default_rng(4)
+    around = rng.integers(97, 99, (400, REACH + LENGTH + 2)).astype(np.uint8)
+    around[:, REACH : REACH + GRAM] = 97
+    around[200:, 10:65] = around[:200, 10:65]
+    around[:, -2:] = REACH, LENGTH
+    calls = []
+    monkeypatch.setattr(substring_dedup, "sort_suffixes", lambda *args: calls.append(args) or sort_suffixes(*args))
+    low, high = find_earlier_windows(around, np.arange(400))
+    assert len(calls) == 2
+    windows = [[row[s : s + LENGTH].tobytes() for s in range(REACH + 1)] for row in around]
+    for row in range(400):
+        found = [s for s in range(REACH + 1) if any(windows[i][s] == windows[row][s] for i in range(row))]
+        assert (low[row], high[row]) == ((found[0], found[-1]) if found else (REACH + 1, -1))
