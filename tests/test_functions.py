@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from civiclake.functions.jsontext import array_elements, canonical_text, value_kinds
+from civiclake.functions import jsontext
+from civiclake.functions.jsontext import array_elements, canonical_text, split_json_array, value_kinds
 from civiclake.functions.text import clean_text, normalize_borough
 from civiclake.functions.times import is_usable_time, parse_utc_time
+from civiclake.operators.bronze import fingerprint
 from civiclake.operators.silver import resolution_hours_expr
 
 
@@ -43,6 +46,22 @@ def test_array_elements_are_exact_slices():
     assert array_elements('[{"a":1},') is None
 
 
+def test_large_batches_are_handed_on_in_pieces(monkeypatch):
+    """A worker must not hold the elements of all pages of a batch."""
+    monkeypatch.setattr(jsontext, "PIECE_BYTES", 1000)
+    bodies = ['[{"a":"' + "x" * 390 + '"}]', None, "[]", "{}"] * 50
+    found = list(split_json_array.func(iter([pa.array(bodies), pa.array([], pa.string())])))
+    assert [e for piece in found for e in piece.to_pylist()] == [array_elements(b) for b in bodies]
+    assert len(found) >= 20 and max(len(piece) for piece in found) <= 12
+
+
+def test_filter_on_payload_parses_records_once(spark):
+    rows = spark.createDataFrame([('{"b": 1, "a": 2}',), ("[1]",), (None,)], "record string")
+    objects = fingerprint(rows).filter("record_kind = 'object'").select("raw_payload", "record_hash")
+    assert objects._jdf.queryExecution().executedPlan().toString().count("canonical_json") == 1
+    assert [r["raw_payload"] for r in objects.collect()] == ['{"a":2,"b":1}']
+
+
 def test_value_kinds():
     kinds = value_kinds('{"s": "1", "i": 1, "f": 1.0, "e": 1e3, "b": true, "l": [], "d": {}, "n": null}')
     assert kinds == {"s": "str", "i": "int", "f": "float", "e": "float", "b": "bool", "l": "list", "d": "dict", "n": "null"}
